@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators import dedup as D
 from ledgerlake.plans import analytics as A
+from ledgerlake.plans import etl as E
+from ledgerlake.plans import reports as R
 from ledgerlake.plans import warehouse as W
 from ledgerlake.sources.raw import raw_lines
 
@@ -104,3 +107,128 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.revenue_by_country(mart_sales_wide(spark, data_dir))
+
+
+# ---------------------------------------------------------------- ETL profile
+
+
+def etl_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.stage_etl(raw_lines(spark, data_dir))
+
+
+def etl_dimensions(spark: SparkSession, data_dir: str):
+    """(staged, dim_date, dim_product, dim_customer) of the ETL profile."""
+    staged_pos = E.stage_etl_with_position(raw_lines(spark, data_dir))
+    staged = staged_pos.select(*E.STAGED_COLUMNS)
+    return staged, E.dim_date_observed(staged), E.dim_product_etl(staged), E.dim_customer_etl(staged_pos)
+
+
+def etl_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged, _, products, customers = etl_dimensions(spark, data_dir)
+    return E.fact_sales_etl(staged, products, customers)
+
+
+def etl_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded-form ETL fact joined to its observed calendar (no row numbering needed)."""
+    staged, dates, products, customers = etl_dimensions(spark, data_dir)
+    loaded = E.load_ready_fact(E.fact_sales_etl(staged, products, customers), numbered=False)
+    return E.star_with_dates(loaded, dates)
+
+
+def stage_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETL cleaning of the raw lines."""
+    return etl_staged(spark, data_dir)
+
+
+def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.duplicate_summary(raw_lines(spark, data_dir))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.repeated_lines(raw_lines(spark, data_dir))
+
+
+def dim_date_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.dim_date_observed(etl_staged(spark, data_dir))
+
+
+def dim_product_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.dim_product_etl(etl_staged(spark, data_dir))
+
+
+def dim_customer_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.dim_customer_etl(E.stage_etl_with_position(raw_lines(spark, data_dir)))
+
+
+def fact_sales_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl_fact(spark, data_dir)
+
+
+def lookup_miss_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged, _, products, customers = etl_dimensions(spark, data_dir)
+    return E.lookup_miss_counts(staged, products, customers)
+
+
+def mom_growth_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.mom_growth_etl(etl_star(spark, data_dir))
+
+
+def rfm_segmentation_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rfm_segmentation_etl(etl_star(spark, data_dir))
+
+
+def cohort_retention_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.cohort_retention_etl(etl_star(spark, data_dir))
+
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged, dates, products, customers = etl_dimensions(spark, data_dir)
+    return R.daily_revenue(dates, E.fact_sales_etl(staged, products, customers))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def classification_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.classification_diff(raw_lines(spark, data_dir))
+
+
+def profile_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_lines(spark, data_dir)
+    return R.profile_revenue_reconciliation(E.stage_etl(raw), W.stage_warehouse(raw))
+
+
+def transaction_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.transaction_type_counts(warehouse_staged(spark, data_dir))
+
+
+def monthly_revenue_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.monthly_revenue_by_type(warehouse_fact(spark, data_dir))
+
+
+def return_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.return_rate_by_month(warehouse_fact(spark, data_dir))
+
+
+def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.invoice_totals(warehouse_staged(spark, data_dir))
+
+
+def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.customer_activity_summary(warehouse_staged(spark, data_dir))
+
+
+def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.description_variants(warehouse_staged(spark, data_dir))
+
+
+def customer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.customer_country_conflicts(warehouse_staged(spark, data_dir))
+
+
+def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.approx_customers_by_month(warehouse_fact(spark, data_dir))
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.approx_invoice_value_quantiles(warehouse_staged(spark, data_dir))
