@@ -9,13 +9,20 @@ jobs that store results write under the session's shared folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlake.operators import checks as C
 from ledgerlake.operators import dedup as D
 from ledgerlake.plans import analytics as A
+from ledgerlake.plans import builds as B
 from ledgerlake.plans import etl as E
+from ledgerlake.plans import quality as Q
 from ledgerlake.plans import reports as R
 from ledgerlake.plans import warehouse as W
-from ledgerlake.sources.raw import raw_lines
+from ledgerlake.session import new_run_dir
+from ledgerlake.sources import workbook as WB
+from ledgerlake.streaming import lines as S
+from ledgerlake.sources.raw import raw_lines, read_workbook_cells, table_path
 
 
 # ---------------------------------------------------------------- warehouse profile
@@ -232,3 +239,164 @@ def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_invoice_value_quantiles(warehouse_staged(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.late_arrival_report(raw_lines(spark, data_dir))
+
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.profile_table(raw_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data checks
+
+
+def warehouse_tables(spark: SparkSession, data_dir: str) -> Q.WarehouseTables:
+    staged = warehouse_staged(spark, data_dir)
+    fact = W.fact_sales_warehouse(staged)
+    return Q.WarehouseTables(
+        stage=staged,
+        dim_date=W.dim_date_fixed(spark),
+        dim_product=W.dim_product_warehouse(staged),
+        dim_customer=W.dim_customer_warehouse(staged),
+        fact=fact,
+        mom_growth=A.mom_growth(fact),
+        rfm_segments=A.rfm_segments(fact),
+    )
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_not_null(warehouse_tables(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged_pos = E.stage_etl_with_position(raw_lines(spark, data_dir))
+    return Q.check_unique(
+        warehouse_tables(spark, data_dir),
+        E.dim_product_etl(staged_pos.select(*E.STAGED_COLUMNS)),
+        E.dim_customer_etl(staged_pos),
+    )
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_accepted_values(warehouse_tables(spark, data_dir))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_relationships(warehouse_tables(spark, data_dir))
+
+
+def check_row_count_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_row_count_match(warehouse_tables(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 declared tests with their failures; ``plans.quality.enforce`` fails a run."""
+    return Q.quality_report(warehouse_tables(spark, data_dir))
+
+
+def etl_constraint_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    staged, dates, products, customers = etl_dimensions(spark, data_dir)
+    wide = E.load_columns(E.fact_sales_etl(staged, products, customers))
+    wide = wide.withColumn("sales_key", F.lit(1).cast("long"))
+    return {"dim_date": dates, "dim_product": products, "dim_customer": customers, "fact_sales": wide}
+
+
+def check_schema_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.constraint_violations(etl_constraint_inputs(spark, data_dir))
+
+
+# ---------------------------------------------------------------- workbooks
+
+
+def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_workbook_cells(spark, table_path(data_dir, "workbook_cells"))
+
+
+def check_workbook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return WB.check_headers(workbook_cells(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stored builds
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the uploaded workbooks' cells and land them as a named raw table."""
+    return B.ingest_workbooks(spark, workbook_cells(spark, data_dir), new_run_dir(spark, "ingest_workbooks"))
+
+
+def land_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.land_raw_table(spark, table_path(data_dir, "retail_raw"), new_run_dir(spark, "land_raw_table"))
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw table, then build and test the warehouse; returns the stored fact."""
+    root = new_run_dir(spark, "warehouse_build")
+    B.land_raw_table(spark, table_path(data_dir, "retail_raw"), root)
+    return B.warehouse_build(spark, root).fact
+
+
+def etl_daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the ETL star from the raw lines; returns the loaded fact."""
+    return B.etl_daily_reload(spark, raw_lines(spark, data_dir), new_run_dir(spark, "etl_daily_reload")).fact
+
+
+def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    reload = B.etl_daily_reload(spark, raw_lines(spark, data_dir), new_run_dir(spark, "check_non_empty"))
+    return C.require_rows(reload.fact, "fact")
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.full_refresh(spark, raw_lines(spark, data_dir), new_run_dir(spark, "full_refresh"))
+
+
+def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.write_partitioned(spark, warehouse_fact(spark, data_dir), new_run_dir(spark, "write_partitioned"))
+
+
+def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.write_clustered(spark, warehouse_fact(spark, data_dir), new_run_dir(spark, "write_clustered"))
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = warehouse_staged(spark, data_dir)
+    return B.export_reports(
+        spark, W.fact_sales_warehouse(staged), W.dim_product_warehouse(staged), new_run_dir(spark, "export_reports")
+    )
+
+
+def reload_with_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the raw lines and then the later delivery into the ETL staged table."""
+    root = new_run_dir(spark, "reload_with_new_lines")
+    B.fold_delivery(spark, root, "retail_raw", raw_lines(spark, data_dir))
+    return B.fold_delivery(spark, root, "retail_new_lines", raw_lines(spark, data_dir, "retail_new_lines"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_stage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_stage_lines")
+    return S.stream_stage_lines(spark, S.file_glob(table_path(data_dir, "retail_raw")), f"{root}/staged", f"{root}/checkpoint")
+
+
+def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_monthly_revenue")
+    return S.stream_monthly_revenue(spark, S.file_glob(table_path(data_dir, "retail_raw")), f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_new_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_new_line_dedup")
+    return S.stream_new_line_dedup(
+        spark,
+        raw_lines(spark, data_dir),
+        S.file_glob(table_path(data_dir, "retail_new_lines")),
+        f"{root}/out",
+        f"{root}/checkpoint",
+    )
+
+
+def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_cohort_retention")
+    return S.stream_cohort_retention(spark, S.file_glob(table_path(data_dir, "retail_raw")), f"{root}/out", f"{root}/checkpoint")

@@ -172,22 +172,33 @@ def lookup_miss_counts(staged: DataFrame, dim_product: DataFrame, dim_customer:
     )
 
 
-def load_ready_fact(fact: DataFrame, *, numbered: bool = True) -> DataFrame:
-    """The fact as the loaded star stores it: narrower integer and decimal columns,
-    price rounded to cents with halves away from zero, and ``sales_key`` 1..n.
-
-    A value that does not fit its column becomes NULL, which the schema checks report.
-    """
-    typed = fact.select(
+def load_columns(fact: DataFrame) -> DataFrame:
+    """The loaded fact's columns before narrowing: price rounded to cents with halves
+    away from zero, revenue as an exact decimal of its cents."""
+    return fact.select(
         "date_key",
         "product_key",
         "customer_key",
         "invoice_no",
-        F.col("quantity").try_cast("int").alias("quantity"),
-        F.round(decimal_price(F.col("unit_price")), 2).try_cast(T.DecimalType(10, 2)).alias("unit_price"),
-        F.col("revenue").try_cast(T.DecimalType(12, 2)).alias("revenue"),
+        "quantity",
+        F.round(decimal_price(F.col("unit_price")), 2).alias("unit_price"),
+        F.col("revenue").cast(T.DecimalType(38, 2)).alias("revenue"),
         "transaction_type",
     )
+
+
+def load_ready_fact(fact: DataFrame, *, numbered: bool = True) -> DataFrame:
+    """The fact as the loaded star stores it: narrower integer and decimal columns
+    and ``sales_key`` 1..n. A value that does not fit its column becomes NULL, which
+    the schema checks report (they run on ``load_columns``)."""
+    wide = load_columns(fact)
+    typed = wide.select(
+        *[
+            F.col(f.name).try_cast(f.dataType).alias(f.name)
+            for f in ETL_LOADED_FACT_SCHEMA.fields
+            if f.name != "sales_key"
+        ]
+    )
     if not numbered:
         return typed.withColumn("sales_key", F.lit(None).cast("long")).select(
             *[f.name for f in ETL_LOADED_FACT_SCHEMA.fields]

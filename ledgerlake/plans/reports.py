@@ -282,3 +282,69 @@ def daily_revenue(dim_date: DataFrame, fact_etl: DataFrame) -> DataFrame:
         F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
         F.coalesce("revenue", F.lit(0).cast(SUM_MONEY)).alias("revenue"),
     )
+
+
+# ---------------------------------------------------------------- landing diagnostics
+
+# The span of valid invoice times: from the first day of the first sheet up to, not
+# including, the day after the last invoice day.
+LANDING_START = dt.datetime(2009, 12, 1)
+LANDING_END = dt.datetime(2011, 12, 10)
+
+
+def late_arrival_report(
+    raw: DataFrame,
+    *,
+    start: dt.datetime = LANDING_START,
+    end: dt.datetime = LANDING_END,
+    tolerance_hours: float = 24.0,
+    block_size: int | None = None,
+) -> DataFrame:
+    """Lines whose invoice time is more than ``tolerance_hours`` behind the newest
+    invoice time already landed before them in the same sheet (the watermark)."""
+    from ledgerlake.operators.running import DEFAULT_BLOCK, previous_max
+
+    ts = F.col("InvoiceDate")
+    valid = raw.where(
+        (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    ).select("source_pos", "Invoice", "source_sheet", "InvoiceDate")
+    marked = previous_max(
+        valid, "source_sheet", "source_pos", "InvoiceDate", "watermark",
+        block_size=block_size or DEFAULT_BLOCK,
+    )
+    delay_seconds = F.unix_micros(F.col("watermark").cast("timestamp")) - F.unix_micros(ts.cast("timestamp"))
+    return (
+        marked.withColumn("delay_hours", delay_seconds / F.lit(3_600_000_000.0))
+        .where(F.col("delay_hours") > F.lit(tolerance_hours))
+        .select("source_pos", "Invoice", "source_sheet", "InvoiceDate", "watermark", "delay_hours")
+    )
+
+
+def profile_table(df: DataFrame, date_column: str = "InvoiceDate") -> DataFrame:
+    """Per column: declared type, rows, missing values (NULL, or NaN for floating
+    columns) and, on the date column, its smallest and largest value; one scan."""
+    fields = df.schema.fields
+    floating = {"double", "float"}
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(fields):
+        c = F.col(f.name)
+        missing = c.isNull() | F.isnan(c) if f.dataType.simpleString() in floating else c.isNull()
+        aggs.append(F.count_if(missing).alias(f"_m{i}"))
+    fmt = "yyyy-MM-dd HH:mm:ss"
+    aggs.append(F.date_format(F.min(date_column), fmt).alias("_min"))
+    aggs.append(F.date_format(F.max(date_column), fmt).alias("_max"))
+    one = df.agg(*aggs)
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.col("_rows").alias("rows"),
+                F.col(f"_m{i}").alias("missing"),
+                (F.col("_min") if f.name == date_column else F.lit(None).cast("string")).alias("min_value"),
+                (F.col("_max") if f.name == date_column else F.lit(None).cast("string")).alias("max_value"),
+            )
+            for i, f in enumerate(fields)
+        ]
+    )
+    return one.select(F.inline(entries))
