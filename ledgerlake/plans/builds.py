@@ -81,34 +81,35 @@ def warehouse_build(
     staged = W.stage_warehouse(raw)
     staged.createOrReplaceTempView("stage_warehouse")
     staged = spark.table("stage_warehouse")
-    store = TableStore(spark, root, specs={"fct_sales": TableSpec(cluster_by=FACT_CLUSTER_KEYS)})
+    store = TableStore(spark, root, specs={"fact_sales_warehouse": TableSpec(cluster_by=FACT_CLUSTER_KEYS)})
     stored: dict[str, DataFrame] = {}
     plan = {
-        "dim_date": W.dim_date_fixed(spark, *calendar),
-        "dim_product": W.dim_product_warehouse(staged),
-        "dim_customer": W.dim_customer_warehouse(staged),
-        "fct_sales": W.fact_sales_warehouse(staged),
+        "dim_date_fixed": W.dim_date_fixed(spark, *calendar),
+        "dim_product_warehouse": W.dim_product_warehouse(staged),
+        "dim_customer_warehouse": W.dim_customer_warehouse(staged),
+        "fact_sales_warehouse": W.fact_sales_warehouse(staged),
     }
     run = new_run_id()
     for name, df in plan.items():
         stored[name] = store.write(run, name, df)
-    fact = stored["fct_sales"]
+    fact = stored["fact_sales_warehouse"]
+    dims = (stored["dim_date_fixed"], stored["dim_product_warehouse"], stored["dim_customer_warehouse"])
     marts = {
-        "mart_sales": lambda: W.mart_sales_wide(fact, stored["dim_date"], stored["dim_product"], stored["dim_customer"]),
-        "mart_monthly_revenue": lambda: A.mom_growth(fact),
-        "mart_rfm": lambda: A.rfm_segments(fact, as_of),
-        "mart_cohort_retention": lambda: A.cohort_retention(fact),
+        "mart_sales_wide": lambda: W.mart_sales_wide(fact, *dims),
+        "mom_growth": lambda: A.mom_growth(fact),
+        "rfm_segments": lambda: A.rfm_segments(fact, as_of),
+        "cohort_retention": lambda: A.cohort_retention(fact),
     }
     for name, build in marts.items():
         stored[name] = store.write(run, name, build())
     tables = Q.WarehouseTables(
         stage=staged,
-        dim_date=stored["dim_date"],
-        dim_product=stored["dim_product"],
-        dim_customer=stored["dim_customer"],
+        dim_date=dims[0],
+        dim_product=dims[1],
+        dim_customer=dims[2],
         fact=fact,
-        mom_growth=stored["mart_monthly_revenue"],
-        rfm_segments=stored["mart_rfm"],
+        mom_growth=stored["mom_growth"],
+        rfm_segments=stored["rfm_segments"],
     )
     stored["data_tests"] = store.write(run, "data_tests", Q.quality_report(tables))
     store.commit(run, list(stored))
@@ -176,7 +177,7 @@ def write_partitioned(spark: SparkSession, fact: DataFrame, root: str, name: str
     days) as a new version of the table, and return it read back."""
     store = TableStore(spark, root, specs={name: TableSpec(partition_by=("invoice_date",))})
     run, written = store.publish({name: fact})
-    return store.read(name, run).select(*fact.columns)
+    return store.read(name, run, schema=fact.schema).select(*fact.columns)
 
 
 def write_clustered(spark: SparkSession, fact: DataFrame, root: str, name: str = "fct_sales_clustered") -> DataFrame:

@@ -1,0 +1,49 @@
+"""Reference SQL of the published queries, written for DuckDB over the input tables.
+
+The ``.sql`` files beside the plans state what a query returns in plain SQL; tests
+run them over the same Parquet tables and compare with the Spark plans. Files use
+``{name}`` placeholders for shared sub-queries (such as the staging of raw lines),
+filled in by ``render``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+from ledgerlake.constants import WHITESPACE_CHARS
+
+HERE = Path(__file__).parent
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _ratio(num: str, den: str, digits: int, factor: int) -> str:
+    """round(num * factor / den, digits), halves away from zero, in exact integers;
+    num and den carry two decimals. NULL when den is 0 or NULL."""
+    n = f"(CAST(({num}) * 100 AS HUGEINT) * {factor * 10**digits})"
+    d = f"CAST(({den}) * 100 AS HUGEINT)"
+    q = f"((abs({n}) * 2 + abs({d})) // (2 * abs({d})))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+    return (
+        f"CASE WHEN {d} = 0 OR {d} IS NULL THEN NULL ELSE "
+        f"CAST(CAST({signed} AS DECIMAL(38, 0)) * {1 / 10**digits:.{digits}f} AS DECIMAL(38, {digits})) END"
+    )
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in HERE.glob("*.sql"))
+
+
+def render(name: str) -> str:
+    """The SQL of ``name`` with its shared sub-queries filled in."""
+    text = (HERE / f"{name}.sql").read_text()
+    parts = {
+        "ws": _quoted(WHITESPACE_CHARS),
+        "growth": _ratio("revenue - prev", "prev", 2, 100),
+    }
+    for sub in ("stage_warehouse", "fact_sales_warehouse", "dim_product_warehouse"):
+        if "{" + sub + "}" in text:
+            parts[sub] = render(sub)
+    return text.format(**parts)

@@ -71,9 +71,10 @@ class TableStore:
             writer = writer.partitionBy(*spec.partition_by)
         path = self.table_path(run_id, name)
         writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path) if not spec.partition_by else (
-            self.spark.read.schema(df.schema).option("basePath", path).parquet(path)
-        )
+        reader = self.spark.read.schema(df.schema)
+        if spec.partition_by:
+            reader = reader.option("basePath", path)
+        return reader.parquet(path)
 
     def commit(self, run_id: str, tables: Sequence[str]) -> None:
         """Write the marker that makes ``run_id`` current."""
@@ -115,15 +116,15 @@ class TableStore:
         row = markers.agg(F.max("run_id").alias("run_id")).first()
         return row["run_id"] if row else None
 
-    def read(self, name: str, run_id: str | None = None) -> DataFrame:
+    def read(self, name: str, run_id: str | None = None, schema=None) -> DataFrame:
         run = run_id or self.current_run()
         if run is None:
             raise LookupError(f"no committed run under {self.root}")
         path = self.table_path(run, name)
-        spec = self.specs.get(name, TableSpec())
-        if spec.partition_by:
-            return self.spark.read.option("basePath", path).parquet(path)
-        return self.spark.read.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if self.specs.get(name, TableSpec()).partition_by:
+            reader = reader.option("basePath", path)
+        return reader.parquet(path)
 
     def register(self, names: Sequence[str], run_id: str | None = None, prefix: str = "") -> None:
         """Point session catalog names at the tables of a committed run."""

@@ -1,0 +1,47 @@
+"""Spark plans against their reference SQL, run by DuckDB over the same Parquet files."""
+
+import math
+import os
+from collections import Counter
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from ledgerlake import jobs
+from ledgerlake.plans import reference_sql
+
+TABLES = ("retail_raw", "retail_new_lines", "workbook_cells")
+
+
+def normalise(value):
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, Decimal):
+        return value.normalize() if value == value else value
+    return value
+
+
+def rows_of(records):
+    return Counter(tuple(normalise(v) for v in r) for r in records)
+
+
+def duck(data_dir: str, sql: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, name, folder):
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    expected = rows_of(duck(data_dir, reference_sql.render(name)))
+    actual = rows_of(r for r in getattr(jobs, name)(spark, data_dir).collect())
+    assert actual == expected, {
+        "missing": list((expected - actual).items())[:5],
+        "unexpected": list((actual - expected).items())[:5],
+    }
