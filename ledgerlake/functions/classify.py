@@ -13,10 +13,10 @@ from ledgerlake.constants import ADJUSTMENT_CODES, SHIPPING_CODES
 
 Rule = tuple[str, Callable[[Column, Column, Column], Column]]
 
-# Warehouse rules: the invoice is upper-cased, the stock code compared exactly.
+# Warehouse rules: the invoice prefix in either case, the stock code compared exactly.
 WAREHOUSE_RULES: Sequence[Rule] = (
-    ("CANCELLATION", lambda inv, code, qty: F.upper(inv).startswith("C")),
-    ("ADJUSTMENT", lambda inv, code, qty: F.upper(inv).startswith("A")),
+    ("CANCELLATION", lambda inv, code, qty: inv.like("C%") | inv.like("c%")),
+    ("ADJUSTMENT", lambda inv, code, qty: inv.like("A%") | inv.like("a%")),
     ("SHIPPING", lambda inv, code, qty: code.isin(*SHIPPING_CODES)),
     ("WRITE_OFF", lambda inv, code, qty: qty < 0),
 )
@@ -25,9 +25,9 @@ WAREHOUSE_RULES: Sequence[Rule] = (
 ETL_RULES: Sequence[Rule] = (
     (
         "ADJUSTMENT",
-        lambda inv, code, qty: inv.startswith("A") | F.upper(code).isin(*ADJUSTMENT_CODES),
+        lambda inv, code, qty: inv.like("A%") | F.upper(code).isin(*ADJUSTMENT_CODES),
     ),
-    ("CANCELLATION", lambda inv, code, qty: inv.startswith("C")),
+    ("CANCELLATION", lambda inv, code, qty: inv.like("C%")),
     ("WRITE_OFF", lambda inv, code, qty: qty < 0),
     ("SHIPPING", lambda inv, code, qty: F.upper(code).isin(*SHIPPING_CODES)),
 )

@@ -44,12 +44,18 @@ def sequential_index(
     With an empty ``order`` the numbering is dense and unique but in no particular order.
     """
     cols = _to_columns(order)
-    n = df.count() if row_count is None else row_count
+    spark = df.sparkSession
+    shared_dir(spark)
+    if row_count is None:
+        # Materialise once: the size check and the numbering then read the same rows
+        # instead of running the input's plan twice.
+        df = df.checkpoint(eager=True)
+        n = df.count()
+    else:
+        n = row_count
     if n <= local_limit and cols:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*cols)).cast("long"))
 
-    spark = df.sparkSession
-    shared_dir(spark)
     nparts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     laid_out = df.repartitionByRange(nparts, *cols).sortWithinPartitions(*cols) if cols else df
     tagged = laid_out.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
