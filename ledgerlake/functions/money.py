@@ -9,15 +9,17 @@ from pyspark.sql import types as T
 from ledgerlake.schemas import MONEY, PRICE
 
 
-def decimal_price(price: Column) -> Column:
-    """Unit price as decimal(17,9); NaN has no decimal value and becomes NULL."""
-    return F.when(~F.isnan(price), price.cast(PRICE))
+def decimal_price(price: Column, dtype: T.DecimalType = PRICE) -> Column:
+    """Unit price as a decimal (default decimal(17,9)). NaN, and a price too large for
+    the type, have no value and become NULL, which the not-null checks report."""
+    return F.when(~F.isnan(price), price.try_cast(dtype))
 
 
 def decimal_line_revenue(quantity: Column, unit_price: Column) -> Column:
-    """quantity x decimal price, rounded to cents with halves away from zero."""
+    """quantity x decimal price, rounded to cents with halves away from zero; NULL
+    when it does not fit decimal(18,2)."""
     exact = quantity.cast(T.DecimalType(20, 0)) * unit_price
-    return F.round(exact, 2).cast(MONEY)
+    return F.round(exact, 2).try_cast(MONEY)
 
 
 def float_line_revenue(quantity: Column, price: Column) -> Column:

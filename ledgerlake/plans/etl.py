@@ -181,7 +181,7 @@ def load_columns(fact: DataFrame) -> DataFrame:
         "customer_key",
         "invoice_no",
         "quantity",
-        F.round(decimal_price(F.col("unit_price")), 2).alias("unit_price"),
+        F.round(decimal_price(F.col("unit_price"), T.DecimalType(38, 9)), 2).alias("unit_price"),
         F.col("revenue").cast(T.DecimalType(38, 2)).alias("revenue"),
         "transaction_type",
     )
