@@ -31,6 +31,7 @@ from ledgerlake.functions.text import clean_description
 from ledgerlake.operators.dedup import distinct_lines
 from ledgerlake.operators.modal import modal_value
 from ledgerlake.operators.ranking import sequential_index
+from ledgerlake.operators.skew import spread_null_key
 from ledgerlake.schemas import ETL_LOADED_FACT_SCHEMA, ETL_STAGED_SCHEMA
 
 STAGED_COLUMNS = [f.name for f in ETL_STAGED_SCHEMA.fields]
@@ -125,24 +126,25 @@ def dim_customer_etl(staged_with_position: DataFrame) -> DataFrame:
 def _lookup_keys(staged: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Staged lines with ``product_key`` and ``customer_key`` looked up (NULL on a miss).
 
-    Guest lines have no customer to look up and skip the customer join, so the
-    largest customer group (the guests) never reaches a join partition.
+    Guest lines (NULL id, the largest customer group) look up a sentinel key that
+    matches nothing and is spread over many values, so they pass through the outer
+    join without piling into one task.
     """
     products = dim_product.select("stock_code", F.col("product_key"))
     with_product = staged.join(products, "stock_code", "left")
     customers = dim_customer.where(F.col("customer_key") != ETL_UNKNOWN_KEY).select(
         F.col("customer_id").alias("_cid"), F.col("country").alias("_country"), "customer_key"
     )
-    known = with_product.where(F.col("customer_id").isNotNull())
-    guests = with_product.where(F.col("customer_id").isNull()).withColumn(
-        "customer_key", F.lit(None).cast("int")
+    keyed = with_product.withColumn(
+        "_lookup",
+        spread_null_key(F.col("customer_id"), 32, F.col("invoice_no"), F.col("stock_code"), F.col("quantity")),
     )
-    matched = known.join(
+    matched = keyed.join(
         customers,
-        (known["customer_id"] == customers["_cid"]) & known["country"].eqNullSafe(customers["_country"]),
+        (keyed["_lookup"] == customers["_cid"]) & keyed["country"].eqNullSafe(customers["_country"]),
         "left",
-    ).drop("_cid", "_country")
-    return matched.unionByName(guests)
+    )
+    return matched.drop("_cid", "_country", "_lookup")
 
 
 def fact_sales_etl(staged: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from ledgerlake.functions.keys import customer_id_long, md5_key
 from ledgerlake.functions.money import decimal_line_revenue, decimal_price
 from ledgerlake.functions.text import strip_whitespace
 from ledgerlake.operators.modal import modal_value
+from ledgerlake.operators.skew import salted_join
 from ledgerlake.schemas import WAREHOUSE_FACT_SCHEMA, WAREHOUSE_STAGED_SCHEMA
 
 
@@ -139,30 +140,32 @@ def mart_sales_wide(
     dim_date: DataFrame,
     dim_product: DataFrame,
     dim_customer: DataFrame,
+    *,
+    guest_buckets: int = 32,
 ) -> DataFrame:
     """Every fact line with calendar, product and customer attributes (inner joins).
 
     The calendar is bounded by its date range and is broadcast. Guest lines, which
-    can be a large share of the fact, join the single unknown member through a
-    broadcast of that one row; the known lines take an ordinary shuffle join that
-    adaptive execution may still turn into a broadcast or split when skewed.
+    can be a large share of the fact, all carry the unknown member's key; they are
+    salted over ``guest_buckets`` tasks (the unknown member is copied once per salt),
+    so the customer join stays balanced in a single pass over the fact. Other join
+    sides are sized by adaptive execution, which broadcasts them when small.
     """
     cal = F.broadcast(
         dim_date.select("date_key", "year", "month", "month_name", "day_name", "is_weekend")
     )
-    with_dates = fact.join(cal, "date_key", "inner").join(
+    with_products = fact.join(cal, "date_key", "inner").join(
         dim_product.select("product_key", "stock_code", "description"), "product_key", "inner"
     )
-    customers = dim_customer.select("customer_key", "customer_id", "country")
-    guest_lines = with_dates.where(F.col("customer_key") == WAREHOUSE_UNKNOWN_KEY).join(
-        F.broadcast(customers.where(F.col("customer_key") == WAREHOUSE_UNKNOWN_KEY)),
+    joined = salted_join(
+        with_products,
+        dim_customer.select("customer_key", "customer_id", "country"),
         "customer_key",
-        "inner",
+        [WAREHOUSE_UNKNOWN_KEY],
+        spread_by=["invoice_no", "product_key", "quantity"],
+        buckets=guest_buckets,
     )
-    known_lines = with_dates.where(F.col("customer_key") != WAREHOUSE_UNKNOWN_KEY).join(
-        customers.where(F.col("customer_key") != WAREHOUSE_UNKNOWN_KEY), "customer_key", "inner"
-    )
-    cols = [
+    return joined.select(
         "invoice_no",
         "invoice_date",
         "year",
@@ -179,5 +182,4 @@ def mart_sales_wide(
         "quantity",
         "unit_price",
         "revenue",
-    ]
-    return known_lines.select(*cols).unionByName(guest_lines.select(*cols))
+    )
