@@ -42,8 +42,11 @@ def render(name: str) -> str:
     parts = {
         "ws": _quoted(WHITESPACE_CHARS),
         "growth": _ratio("revenue - prev", "prev", 2, 100),
+        "return_rate": _ratio("cancelled_revenue", "sales_revenue", 1, 100),
+        "kpi_return_rate": _ratio("-cancelled", "sales", 1, 100),
+        "kpi_order_value": _ratio("net_revenue", "orders", 2, 1),
     }
-    for sub in ("stage_warehouse", "fact_sales_warehouse", "dim_product_warehouse"):
+    for sub in names():
         if "{" + sub + "}" in text:
             parts[sub] = render(sub)
     return text.format(**parts)

@@ -1,0 +1,4 @@
+-- Customers and revenue per RFM segment.
+SELECT segment, count(*) AS customers, CAST(sum(monetary) AS DECIMAL(38, 2)) AS total_revenue
+FROM ({rfm_segments})
+GROUP BY 1
