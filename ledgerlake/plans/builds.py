@@ -54,6 +54,13 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, root: str, name: str
     return spark.table(name)
 
 
+def ingest_workbook_files(spark: SparkSession, folder: str, root: str, name: str = "workbook_raw") -> DataFrame:
+    """Read every ``.xlsx`` file under ``folder`` and land its lines as ``name``."""
+    from ledgerlake.sources.xlsx import read_workbook_files
+
+    return ingest_workbooks(spark, read_workbook_files(spark, folder), root, name)
+
+
 # ---------------------------------------------------------------- warehouse build
 
 
