@@ -1,4 +1,7 @@
-"""Each data check must fail on corrupted input and pass on clean input."""
+"""Each data check must fail on corrupted input and pass on clean input.
+
+The lines and the corruptions are made up for the tests.
+"""
 
 import datetime as dt
 
