@@ -19,7 +19,7 @@ from ledgerlake.plans import etl as E
 from ledgerlake.plans import quality as Q
 from ledgerlake.plans import reports as R
 from ledgerlake.plans import warehouse as W
-from ledgerlake.session import new_run_dir, shared_dir
+from ledgerlake.session import materialize, new_run_dir
 from ledgerlake.sources import workbook as WB
 from ledgerlake.streaming import lines as S
 from ledgerlake.sources.raw import raw_lines, read_workbook_cells, table_path
@@ -125,9 +125,8 @@ def etl_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_dimensions(spark: SparkSession, data_dir: str):
     """(staged, dim_date, dim_product, dim_customer) of the ETL profile."""
-    shared_dir(spark)
     # The cleaned lines feed three dimensions and the fact: materialise them once.
-    staged_pos = E.stage_etl_with_position(raw_lines(spark, data_dir)).checkpoint(eager=True)
+    staged_pos = materialize(E.stage_etl_with_position(raw_lines(spark, data_dir)), "etl-cleaned")
     staged = staged_pos.select(*E.STAGED_COLUMNS)
     return staged, E.dim_date_observed(staged), E.dim_product_etl(staged), E.dim_customer_etl(staged_pos)
 

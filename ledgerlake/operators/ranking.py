@@ -4,8 +4,9 @@ An unpartitioned window (``row_number().over(Window.orderBy(...))``) moves every
 into a single partition. ``sequential_index`` instead range-partitions by the order,
 numbers rows inside each partition, and adds each partition's offset taken from a
 per-partition count table (one row per partition, so its size is bounded by the
-partition count, not by the data). The ordered rows are checkpointed once so the
-counts and the numbering see the same partition contents, even after a lost executor.
+partition count, not by the data). The ordered rows are written once to the shared
+folder so the counts and the numbering see the same rows and ids, even after a lost
+executor.
 
 Inputs below ``local_limit`` rows take the single-window plan instead: the size is
 checked first, and the result is identical.
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import shared_dir
+from ledgerlake.session import materialize, shared_dir
 
 # Rows up to which one ordered window partition is cheaper than the distributed plan.
 LOCAL_LIMIT = 1_000_000
@@ -49,7 +50,7 @@ def sequential_index(
     if row_count is None:
         # Materialise once: the size check and the numbering then read the same rows
         # instead of running the input's plan twice.
-        df = df.checkpoint(eager=True)
+        df = materialize(df, "numbering-input")
         n = df.count()
     else:
         n = row_count
@@ -58,7 +59,7 @@ def sequential_index(
 
     nparts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     laid_out = df.repartitionByRange(nparts, *cols).sortWithinPartitions(*cols) if cols else df
-    tagged = laid_out.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = materialize(laid_out.withColumn("_mid", F.monotonically_increasing_id()), "numbering")
     pid = F.shiftright(F.col("_mid"), _ID_BITS)
     counts = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, safe to order in one task and broadcast.

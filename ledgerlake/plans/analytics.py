@@ -24,6 +24,7 @@ from ledgerlake.functions.dates import month_index, year_month
 from ledgerlake.functions.money import rounded_ratio
 from ledgerlake.operators.ranking import ntile_by
 from ledgerlake.schemas import SUM_MONEY
+from ledgerlake.session import materialize
 
 # RFM segment rules, first match wins; a score triple matching none is 'Others'.
 SEGMENT_RULES = (
@@ -146,9 +147,9 @@ def segment_of(r: Column, f: Column, m: Column) -> Column:
 def score_rfm(metrics: DataFrame, key: str = "customer_key", tiles: int = RFM_TILES) -> DataFrame:
     """Add r_score, f_score, m_score (quintiles, ties broken by the key) and segment.
 
-    The metrics are checkpointed once: they feed a size check and three orderings.
+    The metrics are materialised once: they feed a size check and three orderings.
     """
-    base = metrics.checkpoint(eager=True)
+    base = materialize(metrics, "rfm-metrics")
     n = base.count()
     k = F.col(key).asc()
     scored = ntile_by(base, [F.col("recency_days").desc_nulls_last(), k], tiles, "r_score", row_count=n)
@@ -161,9 +162,6 @@ def score_rfm(metrics: DataFrame, key: str = "customer_key", tiles: int = RFM_TI
 
 def rfm_segments(fact: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
     """Every known customer with RFM metrics, scores and segment."""
-    from ledgerlake.session import shared_dir
-
-    shared_dir(fact.sparkSession)
     return score_rfm(rfm_metrics(fact, as_of)).select(
         "customer_key",
         "recency_days",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,6 +34,19 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` (a lost executor re-reads the files
+    instead of recomputing the plan) but stores columnar, compressed files, which is
+    several times faster to write and read than a checkpointed RDD.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder name unique to one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/runs/{job}/{uuid.uuid4().hex}"
