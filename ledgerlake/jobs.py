@@ -253,7 +253,9 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data checks
 
 
-def warehouse_tables(spark: SparkSession, data_dir: str) -> Q.WarehouseTables:
+def warehouse_tables(spark: SparkSession, data_dir: str, *, with_rfm: bool = True) -> Q.WarehouseTables:
+    """The warehouse build's tables as lazy plans. RFM scoring runs a size check when
+    it is planned, so checks that do not read the RFM mart skip it."""
     staged = warehouse_staged(spark, data_dir)
     fact = W.fact_sales_warehouse(staged)
     return Q.WarehouseTables(
@@ -263,7 +265,7 @@ def warehouse_tables(spark: SparkSession, data_dir: str) -> Q.WarehouseTables:
         dim_customer=W.dim_customer_warehouse(staged),
         fact=fact,
         mom_growth=A.mom_growth(fact),
-        rfm_segments=A.rfm_segments(fact),
+        rfm_segments=A.rfm_segments(fact) if with_rfm else None,
     )
 
 
@@ -281,15 +283,15 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.check_accepted_values(warehouse_tables(spark, data_dir))
+    return Q.check_accepted_values(warehouse_tables(spark, data_dir, with_rfm=False))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.check_relationships(warehouse_tables(spark, data_dir))
+    return Q.check_relationships(warehouse_tables(spark, data_dir, with_rfm=False))
 
 
 def check_row_count_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.check_row_count_match(warehouse_tables(spark, data_dir))
+    return Q.check_row_count_match(warehouse_tables(spark, data_dir, with_rfm=False))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,7 +182,8 @@ def full_refresh(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
 def write_partitioned(spark: SparkSession, fact: DataFrame, root: str, name: str = "fct_sales_by_day") -> DataFrame:
     """Store the fact with one partition folder per invoice day (and one for NULL
     days) as a new version of the table, and return it read back."""
-    store = TableStore(spark, root, specs={name: TableSpec(partition_by=("invoice_date",))})
+    spec = TableSpec(partition_by=("invoice_date",), spread_by=("invoice_no", "product_key"))
+    store = TableStore(spark, root, specs={name: spec})
     run, written = store.publish({name: fact})
     return store.read(name, run, schema=fact.schema).select(*fact.columns)
 

@@ -26,7 +26,7 @@ class WarehouseTables:
     dim_customer: DataFrame
     fact: DataFrame
     mom_growth: DataFrame
-    rfm_segments: DataFrame
+    rfm_segments: DataFrame | None
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

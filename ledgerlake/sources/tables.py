@@ -37,6 +37,9 @@ class TableSpec:
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
     partitions: int | None = None
+    # Extra range keys for partitioned tables, so one large partition value (a busy
+    # day) is written by several tasks instead of one.
+    spread_by: Sequence[str] = ()
 
 
 @dataclass
@@ -65,7 +68,7 @@ class TableStore:
             out = out.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         elif spec.partition_by:
             n = spec.partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartitionByRange(n, *[F.col(c) for c in spec.partition_by])
+            out = out.repartitionByRange(n, *[F.col(c) for c in (*spec.partition_by, *spec.spread_by)])
         writer = out.write.mode("errorifexists")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
