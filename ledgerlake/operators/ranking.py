@@ -47,18 +47,20 @@ def sequential_index(
     cols = _to_columns(order)
     spark = df.sparkSession
     shared_dir(spark)
-    if row_count is None:
-        # Materialise once: the size check and the numbering then read the same rows
-        # instead of running the input's plan twice.
-        df = materialize(df, "numbering-input")
-        n = df.count()
+    if cols:
+        if row_count is None:
+            # Materialise once: the size check and the numbering then read the same
+            # rows instead of running the input's plan twice.
+            df = materialize(df, "numbering-input")
+            n = df.count()
+        else:
+            n = row_count
+        if n <= local_limit:
+            return df.withColumn(name, F.row_number().over(Window.orderBy(*cols)).cast("long"))
+        nparts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        laid_out = df.repartitionByRange(nparts, *cols).sortWithinPartitions(*cols)
     else:
-        n = row_count
-    if n <= local_limit and cols:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*cols)).cast("long"))
-
-    nparts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    laid_out = df.repartitionByRange(nparts, *cols).sortWithinPartitions(*cols) if cols else df
+        laid_out = df
     tagged = materialize(laid_out.withColumn("_mid", F.monotonically_increasing_id()), "numbering")
     pid = F.shiftright(F.col("_mid"), _ID_BITS)
     counts = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
