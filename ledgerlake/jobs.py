@@ -403,3 +403,71 @@ def stream_new_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_cohort_retention")
     return S.stream_cohort_retention(spark, S.file_glob(table_path(data_dir, "retail_raw")), f"{root}/out", f"{root}/checkpoint")
+
+
+# Names of the published queries, for the command line.
+PUBLISHED = (
+    "stage_warehouse",
+    "fact_sales_warehouse",
+    "dim_product_warehouse",
+    "dim_customer_warehouse",
+    "mart_sales_wide",
+    "mom_growth",
+    "yoy_growth",
+    "rfm_metrics",
+    "rfm_segments",
+    "rfm_segment_summary",
+    "segment_share",
+    "cohort_retention",
+    "top_products",
+    "net_revenue",
+    "kpi_summary",
+    "revenue_by_country",
+    "stage_etl",
+    "drop_duplicate_rows",
+    "repeated_lines",
+    "dim_date_observed",
+    "dim_product_etl",
+    "dim_customer_etl",
+    "fact_sales_etl",
+    "lookup_miss_counts",
+    "mom_growth_etl",
+    "rfm_segmentation_etl",
+    "cohort_retention_etl",
+    "daily_revenue",
+    "classification_diff",
+    "profile_revenue_reconciliation",
+    "transaction_type_counts",
+    "monthly_revenue_by_type",
+    "return_rate_by_month",
+    "invoice_totals",
+    "customer_activity_summary",
+    "description_variants",
+    "customer_country_conflicts",
+    "approx_customers_by_month",
+    "approx_invoice_value_quantiles",
+    "late_arrival_report",
+    "profile_table",
+    "check_not_null",
+    "check_unique",
+    "check_accepted_values",
+    "check_relationships",
+    "check_row_count_match",
+    "quality_report",
+    "check_schema_constraints",
+    "check_workbook_headers",
+    "check_non_empty",
+    "ingest_workbooks",
+    "land_raw_table",
+    "warehouse_build",
+    "etl_daily_reload",
+    "full_refresh",
+    "write_partitioned",
+    "write_clustered",
+    "export_reports",
+    "reload_with_new_lines",
+    "stream_stage_lines",
+    "stream_monthly_revenue",
+    "stream_new_line_dedup",
+    "stream_cohort_retention",
+)
