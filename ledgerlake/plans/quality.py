@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import TRANSACTION_TYPES
@@ -88,42 +88,74 @@ def check_row_count_match(t: WarehouseTables) -> DataFrame:
     return C.row_count_mismatch(t.fact, t.stage)
 
 
+def _outside_types() -> Column:
+    """A non-NULL transaction type that is not one of the five accepted values."""
+    return F.col("transaction_type").isNotNull() & ~F.col("transaction_type").isin(*TRANSACTION_TYPES)
+
+
+def _test_rows(df: DataFrame, model: str, tests: list[tuple[str, str, Column]]) -> DataFrame:
+    """One scan of ``df`` computing (test, model, column_name, failures) for several
+    row-level tests, each given as (test, column, violation condition)."""
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"f{i}") for i, (_, _, cond) in enumerate(tests)])
+    entries = F.array(
+        *[
+            F.struct(F.lit(test).alias("test"), F.lit(col).alias("column_name"), F.col(f"f{i}").alias("failures"))
+            for i, (test, col, _) in enumerate(tests)
+        ]
+    )
+    return counts.select(F.inline(entries)).select("test", F.lit(model).alias("model"), "column_name", "failures")
+
+
 def quality_report(t: WarehouseTables) -> DataFrame:
-    """(test, model, column_name, failures, status) for each of the 24 declared tests."""
-
-    def row(test: str, model: str, column: str, failures) -> DataFrame:
-        return failures.select(
-            F.lit(test).alias("test"),
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.col("failures").cast("long").alias("failures"),
-        )
+    """(test, model, column_name, failures, status) for each of the 24 declared tests.
 
+    Row-level tests share one scan per table; the three relationship tests share one
+    aggregation of the fact to its distinct key triples; the row-count test reuses the
+    row counts of the staging and fact scans.
+    """
     frames: list[DataFrame] = []
+    row_counts: dict[str, DataFrame] = {}
     for model, df, cols in _not_null_specs(t):
-        frames.append(
-            C.null_counts(df, model, cols).select(
-                F.lit("not_null").alias("test"), "model", "column_name", "failures"
-            )
-        )
+        tests = [("not_null", c, F.col(c).isNull()) for c in cols]
+        if model in ("stage_warehouse", "fact_sales_warehouse"):
+            tests.append(("accepted_values", "transaction_type", _outside_types()))
+            tests.append(("_rows", "*", F.lit(True)))
+        rows = _test_rows(df, model, tests)
+        if model in ("stage_warehouse", "fact_sales_warehouse"):
+            row_counts[model] = rows.where(F.col("test") == "_rows").select(F.col("failures").alias(model))
+            rows = rows.where(F.col("test") != "_rows")
+        frames.append(rows)
     for model, df, col in _unique_specs(t):
         repeated = C.repeated_keys(df, model, [col])
-        frames.append(row("unique", model, col, repeated.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures"))))
-    for model, df in (("stage_warehouse", t.stage), ("fact_sales_warehouse", t.fact)):
-        bad = C.check_accepted_values(df, model, "transaction_type", TRANSACTION_TYPES)
         frames.append(
-            row("accepted_values", model, "transaction_type",
-                bad.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")))
+            repeated.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")).select(
+                F.lit("unique").alias("test"), F.lit(model).alias("model"), F.lit(col).alias("column_name"), "failures"
+            )
         )
+    triples = t.fact.groupBy("date_key", "product_key", "customer_key").agg(F.count(F.lit(1)).alias("n"))
     for col, parent, field in _relationship_specs(t):
-        orphans = C.orphan_keys(t.fact, col, parent, field)
+        per_key = triples.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_key")).agg(F.sum("n").alias("n"))
+        parents = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("_key")).distinct()
+        orphans = per_key.join(parents, "_key", "left_anti")
         frames.append(
-            row("relationships", "fact_sales_warehouse", col,
-                orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failures")))
+            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures")).select(
+                F.lit("relationships").alias("test"),
+                F.lit("fact_sales_warehouse").alias("model"),
+                F.lit(col).alias("column_name"),
+                "failures",
+            )
         )
-    mismatch = C.row_count_mismatch(t.fact, t.stage)
-    frames.append(row("row_count", "fact_sales_warehouse", "*", mismatch.agg(F.count(F.lit(1)).alias("failures"))))
-    report = _union(frames)
+    both = row_counts["stage_warehouse"].unionByName(row_counts["fact_sales_warehouse"], allowMissingColumns=True)
+    compared = both.agg(
+        F.max("stage_warehouse").alias("s"), F.max("fact_sales_warehouse").alias("f")
+    ).select(
+        F.lit("row_count").alias("test"),
+        F.lit("fact_sales_warehouse").alias("model"),
+        F.lit("*").alias("column_name"),
+        F.when(F.col("s") != F.col("f"), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("failures"),
+    )
+    frames.append(compared)
+    report = _union([f.select("test", "model", "column_name", F.col("failures").cast("long").alias("failures")) for f in frames])
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
