@@ -471,3 +471,17 @@ PUBLISHED = (
     "stream_new_line_dedup",
     "stream_cohort_retention",
 )
+
+
+def guest_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of SALE revenue from guest checkouts."""
+    return R.guest_revenue_share(warehouse_fact(spark, data_dir))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and returned, and the return rate, per real product."""
+    staged = warehouse_staged(spark, data_dir)
+    return R.product_return_rates(W.fact_sales_warehouse(staged), W.dim_product_warehouse(staged))
+
+
+PUBLISHED = PUBLISHED + ("guest_revenue_share", "product_return_rates")

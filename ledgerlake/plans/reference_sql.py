@@ -45,6 +45,7 @@ def render(name: str) -> str:
         "return_rate": _ratio("cancelled_revenue", "sales_revenue", 1, 100),
         "kpi_return_rate": _ratio("-cancelled", "sales", 1, 100),
         "kpi_order_value": _ratio("net_revenue", "orders", 2, 1),
+        "guest_share": _ratio("guest_revenue", "revenue", 2, 100),
     }
     for sub in names():
         if "{" + sub + "}" in text:

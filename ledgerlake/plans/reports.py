@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.constants import ETL_UNKNOWN_KEY, RFM_AS_OF
+from ledgerlake.constants import ETL_UNKNOWN_KEY, NON_PRODUCT_CODES, RFM_AS_OF, WAREHOUSE_UNKNOWN_KEY
 from ledgerlake.functions.classify import classify_etl
 from ledgerlake.functions.dates import year_month
 from ledgerlake.functions.money import cents_to_decimal, rounded_ratio
 from ledgerlake.operators.modal import rank_values, value_counts
+from ledgerlake.operators.running import DEFAULT_BLOCK, previous_max
 from ledgerlake.plans import analytics as A
+from ledgerlake.plans.warehouse import stage_warehouse
 from ledgerlake.schemas import SUM_MONEY
 
 
@@ -31,8 +33,6 @@ def _sum_or_zero(col: Column) -> Column:
 def classification_diff(raw: DataFrame, staged_warehouse: DataFrame | None = None) -> DataFrame:
     """Raw lines (repeats kept) counted by ETL type against warehouse type, with
     their warehouse revenue. ``staged_warehouse`` must be the staging of ``raw``."""
-    from ledgerlake.plans.warehouse import stage_warehouse
-
     staged = stage_warehouse(raw) if staged_warehouse is None else staged_warehouse
     both = staged.select(
         classify_etl(F.col("invoice_no"), F.col("stock_code"), F.col("quantity")).alias("etl_type"),
@@ -302,8 +302,6 @@ def late_arrival_report(
 ) -> DataFrame:
     """Lines whose invoice time is more than ``tolerance_hours`` behind the newest
     invoice time already landed before them in the same sheet (the watermark)."""
-    from ledgerlake.operators.running import DEFAULT_BLOCK, previous_max
-
     ts = F.col("InvoiceDate")
     valid = raw.where(
         (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
@@ -348,3 +346,54 @@ def profile_table(df: DataFrame, date_column: str = "InvoiceDate") -> DataFrame:
         ]
     )
     return one.select(F.inline(entries))
+
+
+# ---------------------------------------------------------------- guest and product views
+
+
+def guest_revenue_share(fact: DataFrame) -> DataFrame:
+    """Per month of dated SALE lines: all and guest lines and revenue, and the guests'
+    share of revenue in percent (2 decimals). Guests are kept through the unknown
+    customer member, so their revenue is part of every total."""
+    guest = F.col("customer_key") == F.lit(WAREHOUSE_UNKNOWN_KEY)
+    per_month = (
+        fact.where(_type_is("SALE") & F.col("invoice_date").isNotNull())
+        .groupBy(year_month(F.col("invoice_date")).alias("year_month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(guest).alias("guest_lines"),
+            _sum_or_zero(F.col("revenue")).alias("revenue"),
+            _sum_or_zero(F.when(guest, F.col("revenue"))).alias("guest_revenue"),
+        )
+    )
+    return per_month.withColumn(
+        "guest_share_pct",
+        rounded_ratio(F.col("guest_revenue"), F.col("revenue"), 2, factor=100, result_type=T.DecimalType(38, 2)),
+    )
+
+
+def product_return_rates(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per real product with SALE or CANCELLATION lines: units sold, units returned on
+    credit notes and the return rate in percent (1 decimal; NULL without sales).
+
+    The fact is reduced to one row per product key before the dimension join.
+    """
+    per_key = (
+        fact.where(F.col("transaction_type").isin("SALE", "CANCELLATION"))
+        .groupBy("product_key")
+        .agg(
+            F.coalesce(F.sum(F.when(_type_is("SALE"), F.col("quantity"))), F.lit(0)).alias("sold_qty"),
+            F.coalesce(-F.sum(F.when(_type_is("CANCELLATION"), F.col("quantity"))), F.lit(0)).alias("returned_qty"),
+        )
+    )
+    products = dim_product.where(~F.upper("stock_code").isin(*NON_PRODUCT_CODES)).select(
+        "product_key", "stock_code", "description"
+    )
+    return per_key.join(products, "product_key", "inner").select(
+        "stock_code",
+        "description",
+        F.col("sold_qty").cast("long").alias("sold_qty"),
+        F.col("returned_qty").cast("long").alias("returned_qty"),
+        rounded_ratio(F.col("returned_qty"), F.col("sold_qty"), 1, factor=100, operand_scale=0,
+                      result_type=T.DecimalType(38, 1)).alias("return_rate_pct"),
+    )
