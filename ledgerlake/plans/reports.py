@@ -303,16 +303,17 @@ def late_arrival_report(
     """Lines whose invoice time is more than ``tolerance_hours`` behind the newest
     invoice time already landed before them in the same sheet (the watermark)."""
     ts = F.col("InvoiceDate")
-    valid = raw.where(
-        (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
-    ).select("source_pos", "Invoice", "source_sheet", "InvoiceDate")
+    lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+    valid = raw.where((ts >= lo) & (ts < hi)).select("source_pos", "Invoice", "source_sheet", "InvoiceDate")
     marked = previous_max(
         valid, "source_sheet", "source_pos", "InvoiceDate", "watermark",
         block_size=block_size or DEFAULT_BLOCK,
     )
-    delay_seconds = F.unix_micros(F.col("watermark").cast("timestamp")) - F.unix_micros(ts.cast("timestamp"))
+    # Zone-free difference of two wall-clock times, in microseconds.
+    delay_micros = F.timestamp_diff("MICROSECOND", ts, F.col("watermark"))
     return (
-        marked.withColumn("delay_hours", delay_seconds / F.lit(3_600_000_000.0))
+        marked.withColumn("delay_hours", delay_micros / F.lit(3_600_000_000.0))
         .where(F.col("delay_hours") > F.lit(tolerance_hours))
         .select("source_pos", "Invoice", "source_sheet", "InvoiceDate", "watermark", "delay_hours")
     )

@@ -45,3 +45,18 @@ def test_matches_reference_sql(spark, name, folder):
         "missing": list((expected - actual).items())[:5],
         "unexpected": list((actual - expected).items())[:5],
     }
+
+
+@pytest.mark.parametrize("name", ["late_arrival_report", "dim_date_observed", "stage_warehouse", "mom_growth"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    expected = rows_of(duck(data_dir, reference_sql.render(name)))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        actual = rows_of(getattr(jobs, name)(spark, data_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert actual == expected
