@@ -7,11 +7,15 @@ join, so a check never ships raw rows between tasks.
 
 from __future__ import annotations
 
+import logging
+
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def null_counts(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
     """(model, column_name, failures) for every listed column, in one pass."""
@@ -108,6 +112,6 @@ def require_rows(df: DataFrame, what: str = "fact") -> DataFrame:
     n = df.count()
     counted = df.sparkSession.range(1).select(F.lit(n).cast("long").alias("fact_rows"))
     if n == 0:
-        print(f"validation: the loaded {what} has 0 rows")
+        log.error("validation failed: the loaded %s has 0 rows", what)
         raise EmptyTableError(f"the loaded {what} has no rows")
     return counted

@@ -166,13 +166,14 @@ def full_refresh(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     reload = etl_daily_reload(spark, raw, root)
     store = TableStore(spark, root)
     current = store.current_run()
+    if current != reload.run_id:
+        raise RuntimeError(f"another load became current under {root} during the refresh")
     counts = None
     for name in STAR_TABLES:
         one = store.read(name, current).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )
         counts = one if counts is None else counts.unionByName(one)
-    assert current == reload.run_id
     return counts
 
 
