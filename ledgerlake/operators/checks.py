@@ -8,7 +8,6 @@ join, so a check never ships raw rows between tasks.
 from __future__ import annotations
 
 import logging
-
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -107,11 +106,9 @@ class EmptyTableError(RuntimeError):
 def require_rows(df: DataFrame, what: str = "fact") -> DataFrame:
     """Count the rows; raise ``EmptyTableError`` when there are none.
 
-    Returns the one-row count so callers can report it.
+    Returns the one-row count of ``df`` so callers can report it.
     """
-    n = df.count()
-    counted = df.sparkSession.range(1).select(F.lit(n).cast("long").alias("fact_rows"))
-    if n == 0:
+    if df.isEmpty():
         log.error("validation failed: the loaded %s has 0 rows", what)
         raise EmptyTableError(f"the loaded {what} has no rows")
-    return counted
+    return df.agg(F.count(F.lit(1)).alias("fact_rows"))
