@@ -32,8 +32,14 @@ def _ratio(num: str, den: str, digits: int, factor: int) -> str:
     )
 
 
-def names() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+# Shared sub-queries that are not published queries themselves.
+HELPERS = ("etl_star", "dim_date_fixed")
+
+
+def names(include_helpers: bool = False) -> list[str]:
+    """Queries with reference SQL (and, on request, the shared sub-queries)."""
+    found = sorted(p.stem for p in HERE.glob("*.sql"))
+    return found if include_helpers else [n for n in found if n not in HELPERS]
 
 
 def render(name: str) -> str:
@@ -46,8 +52,9 @@ def render(name: str) -> str:
         "kpi_return_rate": _ratio("-cancelled", "sales", 1, 100),
         "kpi_order_value": _ratio("net_revenue", "orders", 2, 1),
         "guest_share": _ratio("guest_revenue", "revenue", 2, 100),
+        "revenue_share": _ratio("total_revenue", "all_revenue", 2, 100),
     }
-    for sub in names():
+    for sub in names(include_helpers=True):
         if "{" + sub + "}" in text:
             parts[sub] = render(sub)
     return text.format(**parts)

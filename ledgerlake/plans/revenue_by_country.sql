@@ -1,0 +1,6 @@
+-- Net revenue and lines per customer country of the wide mart.
+SELECT country,
+    CAST(coalesce(sum(revenue) FILTER (WHERE transaction_type IN ('SALE', 'SHIPPING', 'CANCELLATION')), 0) AS DECIMAL(28, 2)) AS net_revenue,
+    count(*) AS lines
+FROM ({mart_sales_wide})
+GROUP BY 1

@@ -1,0 +1,7 @@
+-- Each RFM segment's share of customers and of revenue.
+WITH s AS ({rfm_segment_summary}),
+t AS (SELECT *, sum(customers) OVER () AS all_customers, sum(total_revenue) OVER () AS all_revenue FROM s)
+SELECT segment, customers, total_revenue,
+    CAST(CAST((customers * 10000 * 2 + all_customers) // (2 * all_customers) AS DECIMAL(38, 0)) * 0.01 AS DECIMAL(7, 2)) AS customer_share_pct,
+    CAST({revenue_share} AS DECIMAL(7, 2)) AS revenue_share_pct
+FROM t
