@@ -405,6 +405,17 @@ def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_cohort_retention(spark, S.file_glob(table_path(data_dir, "retail_raw")), f"{root}/out", f"{root}/checkpoint")
 
 
+def guest_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of SALE revenue from guest checkouts."""
+    return R.guest_revenue_share(warehouse_fact(spark, data_dir))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and returned, and the return rate, per real product."""
+    staged = warehouse_staged(spark, data_dir)
+    return R.product_return_rates(W.fact_sales_warehouse(staged), W.dim_product_warehouse(staged))
+
+
 # Names of the published queries, for the command line.
 PUBLISHED = (
     "stage_warehouse",
@@ -470,18 +481,6 @@ PUBLISHED = (
     "stream_monthly_revenue",
     "stream_new_line_dedup",
     "stream_cohort_retention",
+    "guest_revenue_share",
+    "product_return_rates",
 )
-
-
-def guest_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly share of SALE revenue from guest checkouts."""
-    return R.guest_revenue_share(warehouse_fact(spark, data_dir))
-
-
-def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units sold and returned, and the return rate, per real product."""
-    staged = warehouse_staged(spark, data_dir)
-    return R.product_return_rates(W.fact_sales_warehouse(staged), W.dim_product_warehouse(staged))
-
-
-PUBLISHED = PUBLISHED + ("guest_revenue_share", "product_return_rates")
