@@ -57,3 +57,14 @@ def test_invariants_on_sample(spark, sf01):
     assert summary.agg(F.sum("customers")).first()[0] == segments.count()
     shuffled = W.fact_sales_warehouse(W.stage_warehouse(raw.repartition(5)))
     assert sorted(A.mom_growth(shuffled).collect()) == sorted(A.mom_growth(fact).collect())
+
+
+def test_distributed_tiles_equal_window_tiles_on_sample(spark, sf01):
+    fact = W.fact_sales_warehouse(W.stage_warehouse(raw_lines(spark, sf01)))
+    metrics = A.rfm_metrics(fact)
+    n = metrics.count()
+    for order in ([F.col("recency_days").desc_nulls_last(), F.col("customer_key")],
+                  [F.col("frequency"), F.col("customer_key")], [F.col("monetary"), F.col("customer_key")]):
+        local = ntile_by(metrics, order, 5, "t", row_count=n)
+        spread = ntile_by(metrics, order, 5, "t", row_count=n, local_limit=0)
+        assert sorted(local.select("customer_key", "t").collect()) == sorted(spread.select("customer_key", "t").collect())
