@@ -56,7 +56,7 @@ MISSING_DESCRIPTIONS = ("", "nan", "None")
 CALENDAR_START = _dt.date(2009, 12, 1)
 CALENDAR_END = _dt.date(2011, 12, 31)
 
-# Default reference day for RFM recency (the day after the last invoice day).
+# Default day RFM recency is counted to (the day after the last invoice day).
 RFM_AS_OF = _dt.date(2011, 12, 10)
 
 # Number of score tiles in RFM scoring.

@@ -1,4 +1,5 @@
-"""Reference SQL of the published queries, written for DuckDB over the input tables.
+"""SQL statements of what the published queries return, written for DuckDB over the
+input tables.
 
 The ``.sql`` files beside the plans state what a query returns in plain SQL; tests
 run them over the same Parquet tables and compare with the Spark plans. Files use
@@ -37,7 +38,7 @@ HELPERS = ("etl_star", "dim_date_fixed")
 
 
 def names(include_helpers: bool = False) -> list[str]:
-    """Queries with reference SQL (and, on request, the shared sub-queries)."""
+    """Queries with an SQL statement (and, on request, the shared sub-queries)."""
     found = sorted(p.stem for p in HERE.glob("*.sql"))
     return found if include_helpers else [n for n in found if n not in HELPERS]
 

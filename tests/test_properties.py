@@ -25,7 +25,7 @@ def test_rounded_ratio_is_exact(spark, pairs):
         if b == 0:
             assert g is None
             continue
-        # Reference: integer division of |a| * 100 * 100 by |b|, half up, signed.
+        # Expected: integer division of |a| * 100 * 100 by |b|, half up, signed.
         q, r = divmod(abs(a) * 100 * 100, abs(b))
         magnitude = q + (1 if 2 * r >= abs(b) else 0)
         sign = -1 if (a < 0) != (b < 0) else 1

@@ -1,4 +1,4 @@
-"""Spark plans against their reference SQL, run by DuckDB over the same Parquet files."""
+"""Spark plans against their SQL statements, run by DuckDB over the same Parquet files."""
 
 import math
 import os
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from ledgerlake import jobs
-from ledgerlake.plans import reference_sql
+from ledgerlake.plans import sql_specs
 
 TABLES = ("retail_raw", "retail_new_lines", "workbook_cells")
 
@@ -33,13 +33,13 @@ def duck(data_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", sql_specs.names())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql_statement(spark, name, folder):
     from conftest import data_root
 
     data_dir = os.path.join(data_root(), folder)
-    expected = rows_of(duck(data_dir, reference_sql.render(name)))
+    expected = rows_of(duck(data_dir, sql_specs.render(name)))
     actual = rows_of(r for r in getattr(jobs, name)(spark, data_dir).collect())
     assert actual == expected, {
         "missing": list((expected - actual).items())[:5],
@@ -52,7 +52,7 @@ def test_results_do_not_depend_on_session_time_zone(spark, name):
     from conftest import data_root
 
     data_dir = os.path.join(data_root(), "sf0.01")
-    expected = rows_of(duck(data_dir, reference_sql.render(name)))
+    expected = rows_of(duck(data_dir, sql_specs.render(name)))
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
