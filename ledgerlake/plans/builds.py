@@ -40,7 +40,7 @@ def land_raw_table(spark: SparkSession, source_path: str, root: str, name: str =
     raw = read_raw(spark, source_path)
     store = TableStore(spark, root)
     run, written = store.publish({name: raw})
-    register_table(spark, name, store.table_path(run, name))
+    register_table(spark, name, store.table_path(run, name), written[name].schema)
     return spark.table(name)
 
 
@@ -49,8 +49,8 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, root: str, name: str
     from ledgerlake.sources.workbook import decode_rows
 
     store = TableStore(spark, root)
-    run, _ = store.publish({name: decode_rows(cells)})
-    register_table(spark, name, store.table_path(run, name))
+    run, written = store.publish({name: decode_rows(cells)})
+    register_table(spark, name, store.table_path(run, name), written[name].schema)
     return spark.table(name)
 
 
@@ -120,7 +120,7 @@ def warehouse_build(
     )
     stored["data_tests"] = store.write(run, "data_tests", Q.quality_report(tables))
     store.commit(run, list(stored))
-    store.register(list(stored), run)
+    store.register(list(stored), run, schemas={n: df.schema for n, df in stored.items()})
     report = stored["data_tests"]
     if strict:
         Q.enforce(report)
@@ -156,8 +156,9 @@ def etl_daily_reload(spark: SparkSession, raw: DataFrame, root: str) -> EtlReloa
     loaded = store.write(run, "fact_sales", E.load_ready_fact(fact))
     require_rows(loaded, "fact")
     store.commit(run, [*dims, "fact_sales"])
-    store.register(list(STAR_TABLES), run, prefix="etl_")
-    return EtlReload(fact=loaded, tables={**dims, "fact_sales": loaded}, run_id=run)
+    tables = {**dims, "fact_sales": loaded}
+    store.register(list(STAR_TABLES), run, prefix="etl_", schemas={n: df.schema for n, df in tables.items()})
+    return EtlReload(fact=loaded, tables=tables, run_id=run)
 
 
 def full_refresh(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:

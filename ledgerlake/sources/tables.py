@@ -129,18 +129,31 @@ class TableStore:
             reader = reader.option("basePath", path)
         return reader.parquet(path)
 
-    def register(self, names: Sequence[str], run_id: str | None = None, prefix: str = "") -> None:
-        """Point session catalog names at the tables of a committed run."""
+    def register(
+        self,
+        names: Sequence[str],
+        run_id: str | None = None,
+        prefix: str = "",
+        schemas: dict | None = None,
+    ) -> None:
+        """Point session catalog names at the tables of a committed run. Known schemas
+        are passed on, so the catalog does not read the files to infer them."""
         run = run_id or self.current_run()
         for name in names:
-            register_table(self.spark, prefix + name, self.table_path(run, name))
+            schema = (schemas or {}).get(name)
+            partitioned = bool(self.specs.get(name, TableSpec()).partition_by)
+            register_table(self.spark, prefix + name, self.table_path(run, name), schema, partitioned)
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
+def register_table(spark: SparkSession, name: str, path: str, schema=None, partitioned: bool = False) -> None:
     """(Re)create an external Parquet table ``name`` over ``path``; data is not touched."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if schema is not None and not partitioned:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        return
     spark.catalog.createTable(name, path=path, source="parquet")
-    try:
-        spark.catalog.recoverPartitions(name)
-    except AnalysisException:
-        pass
+    if partitioned:
+        try:
+            spark.catalog.recoverPartitions(name)
+        except AnalysisException:
+            pass
