@@ -88,3 +88,16 @@ def test_folding_deliveries_is_idempotent(spark):
     expected = E.stage_etl(base.unionByName(new))
     assert Counter(once.collect()) == Counter(expected.collect()) == Counter(twice.collect())
     assert len(B.applied_deliveries(spark, root)) == 2
+
+
+def test_warehouse_build_rerun_reproduces_tables(spark, sf001):
+    root = fresh_dir()
+    B.land_raw_table(spark, table_path(sf001, "retail_raw"), root)
+    first = B.warehouse_build(spark, root)
+    second = B.warehouse_build(spark, root)
+    assert TableStore(spark, root).current_run() == second.run_id
+    for name in ("fact_sales_warehouse", "dim_product_warehouse", "dim_customer_warehouse", "mom_growth",
+                 "rfm_segments", "cohort_retention", "mart_sales_wide", "data_tests"):
+        assert Counter(first.tables[name].collect()) == Counter(second.tables[name].collect()), name
+    assert spark.table("fact_sales_warehouse").count() == first.fact.count()
+    assert spark.table("stage_warehouse").count() == first.fact.count()
