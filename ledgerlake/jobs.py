@@ -29,10 +29,12 @@ from ledgerlake.streaming import lines as S
 
 
 def warehouse_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse staging of the raw lines (shared by several queries)."""
     return W.stage_warehouse(raw_lines(spark, data_dir))
 
 
 def warehouse_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse sales fact over the raw lines (shared by several queries)."""
     return W.fact_sales_warehouse(warehouse_staged(spark, data_dir))
 
 
@@ -47,14 +49,17 @@ def fact_sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse product dimension: hash key and modal description per stock code."""
     return W.dim_product_warehouse(warehouse_staged(spark, data_dir))
 
 
 def dim_customer_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse customer dimension: modal country per customer id, plus the unknown member."""
     return W.dim_customer_warehouse(warehouse_staged(spark, data_dir))
 
 
 def mart_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide reporting table: fact lines with calendar, product and customer attributes."""
     staged = warehouse_staged(spark, data_dir)
     return W.mart_sales_wide(
         W.fact_sales_warehouse(staged),
@@ -68,47 +73,58 @@ def mart_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly SALE revenue with previous month and growth percent."""
     return A.mom_growth(warehouse_fact(spark, data_dir))
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue against the same month a year earlier, partial months flagged."""
     return A.yoy_growth(warehouse_fact(spark, data_dir))
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per known customer."""
     return A.rfm_metrics(warehouse_fact(spark, data_dir))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM quintile scores and segment per known customer."""
     return A.rfm_segments(warehouse_fact(spark, data_dir))
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue per RFM segment."""
     return A.rfm_segment_summary(A.rfm_segments(warehouse_fact(spark, data_dir)))
 
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each RFM segment's share of customers and revenue."""
     return A.segment_share(rfm_segment_summary(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts by first purchase and their activity in later months."""
     return A.cohort_retention(warehouse_fact(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten real products with the highest SALE revenue."""
     staged = warehouse_staged(spark, data_dir)
     return A.top_products(W.fact_sales_warehouse(staged), W.dim_product_warehouse(staged), k=10)
 
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales plus shipping minus cancellations over all lines."""
     return A.net_revenue(warehouse_fact(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue, customers, return rate and average order value."""
     return A.kpi_summary(warehouse_fact(spark, data_dir))
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue and lines per customer country of the wide mart."""
     return A.revenue_by_country(mart_sales_wide(spark, data_dir))
 
 
@@ -116,6 +132,7 @@ def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETL cleaning of the raw lines (shared by several queries)."""
     return E.stage_etl(raw_lines(spark, data_dir))
 
 
@@ -128,6 +145,7 @@ def etl_dimensions(spark: SparkSession, data_dir: str):
 
 
 def etl_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETL sales fact with looked-up surrogate keys."""
     staged, _, products, customers = etl_dimensions(spark, data_dir)
     return E.fact_sales_etl(staged, products, customers)
 
@@ -145,47 +163,58 @@ def stage_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows, distinct lines and the number dropped as repeats."""
     return D.duplicate_summary(raw_lines(spark, data_dir))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines occurring more than once, with where their copies sit."""
     return D.repeated_lines(raw_lines(spark, data_dir))
 
 
 def dim_date_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETL calendar from the first to the last invoice day."""
     return E.dim_date_observed(etl_staged(spark, data_dir))
 
 
 def dim_product_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETL product dimension with dense keys in code order."""
     return E.dim_product_etl(etl_staged(spark, data_dir))
 
 
 def dim_customer_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETL customer dimension: (id, country) pairs by first appearance."""
     return E.dim_customer_etl(E.stage_etl_with_position(raw_lines(spark, data_dir)))
 
 
 def fact_sales_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETL sales fact: cleaned lines with surrogate keys."""
     return etl_fact(spark, data_dir)
 
 
 def lookup_miss_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETL fact lines whose product or customer lookup misses."""
     staged, _, products, customers = etl_dimensions(spark, data_dir)
     return E.lookup_miss_counts(staged, products, customers)
 
 
 def mom_growth_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth report over the loaded ETL star."""
     return R.mom_growth_etl(etl_star(spark, data_dir))
 
 
 def rfm_segmentation_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM segment summary over the loaded ETL star."""
     return R.rfm_segmentation_etl(etl_star(spark, data_dir))
 
 
 def cohort_retention_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention over the loaded ETL star."""
     return R.cohort_retention_etl(etl_star(spark, data_dir))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily SALE series over the ETL calendar, empty days included."""
     staged, dates, products, customers = etl_dimensions(spark, data_dir)
     return R.daily_revenue(dates, E.fact_sales_etl(staged, products, customers))
 
@@ -194,55 +223,68 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines counted by ETL type against warehouse type."""
     return R.classification_diff(raw_lines(spark, data_dir))
 
 
 def profile_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly SALE lines and revenue of both profiles side by side."""
     raw = raw_lines(spark, data_dir)
     return R.profile_revenue_reconciliation(E.stage_etl(raw), W.stage_warehouse(raw))
 
 
 def transaction_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, revenue and share per transaction type."""
     return R.transaction_type_counts(warehouse_staged(spark, data_dir))
 
 
 def monthly_revenue_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and revenue per month and transaction type."""
     return R.monthly_revenue_by_type(warehouse_fact(spark, data_dir))
 
 
 def return_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cancelled revenue as a share of sales revenue."""
     return R.return_rate_by_month(warehouse_fact(spark, data_dir))
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per invoice with customer, time, lines and value."""
     return R.invoice_totals(warehouse_staged(spark, data_dir))
 
 
 def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known customer: purchases, lines, sales, returns and countries."""
     return R.customer_activity_summary(warehouse_staged(spark, data_dir))
 
 
 def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes sold under several descriptions, with the kept one."""
     return R.description_variants(warehouse_staged(spark, data_dir))
 
 
 def customer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers recorded under several countries, with the kept one."""
     return R.customer_country_conflicts(warehouse_staged(spark, data_dir))
 
 
 def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
     return R.approx_customers_by_month(warehouse_fact(spark, data_dir))
 
 
 def approx_invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of invoice values per month."""
     return R.approx_invoice_value_quantiles(warehouse_staged(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines landed more than a day behind newer lines of their sheet."""
     return R.late_arrival_report(raw_lines(spark, data_dir))
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: type, missing values, and the invoice date range."""
     return R.profile_table(raw_lines(spark, data_dir))
 
 
@@ -266,10 +308,12 @@ def warehouse_tables(spark: SparkSession, data_dir: str, *, with_rfm: bool = Tru
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared not-null tests that fail, with their NULL counts."""
     return Q.check_not_null(warehouse_tables(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values that occur more than once in dimensions and marts."""
     staged_pos = E.stage_etl_with_position(raw_lines(spark, data_dir))
     return Q.check_unique(
         warehouse_tables(spark, data_dir),
@@ -279,14 +323,17 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction types outside the five accepted values."""
     return Q.check_accepted_values(warehouse_tables(spark, data_dir, with_rfm=False))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys without a matching dimension row."""
     return Q.check_relationships(warehouse_tables(spark, data_dir, with_rfm=False))
 
 
 def check_row_count_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row when the fact and staging row counts differ."""
     return Q.check_row_count_match(warehouse_tables(spark, data_dir, with_rfm=False))
 
 
@@ -296,6 +343,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_constraint_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The ETL star tables before narrowing, for the schema checks."""
     staged, dates, products, customers = etl_dimensions(spark, data_dir)
     wide = E.load_columns(E.fact_sales_etl(staged, products, customers))
     wide = wide.withColumn("sales_key", F.lit(1).cast("long"))
@@ -303,6 +351,7 @@ def etl_constraint_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataF
 
 
 def check_schema_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETL star values breaking required, length or range rules."""
     return Q.constraint_violations(etl_constraint_inputs(spark, data_dir))
 
 
@@ -310,10 +359,12 @@ def check_schema_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded workbook cells with the declared schema."""
     return read_workbook_cells(spark, table_path(data_dir, "workbook_cells"))
 
 
 def check_workbook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook sheet: missing, unexpected and repeated headers."""
     return WB.check_headers(workbook_cells(spark, data_dir))
 
 
@@ -326,6 +377,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw lines as the named raw table; returns it read back."""
     return B.land_raw_table(spark, table_path(data_dir, "retail_raw"), new_run_dir(spark, "land_raw_table"))
 
 
@@ -342,23 +394,28 @@ def etl_daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ETL star and fail when the loaded fact is empty; returns its count."""
     reload = B.etl_daily_reload(spark, raw_lines(spark, data_dir), new_run_dir(spark, "check_non_empty"))
     return C.require_rows(reload.fact, "fact")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the four ETL star tables in one switch; returns their row counts."""
     return B.full_refresh(spark, raw_lines(spark, data_dir), new_run_dir(spark, "full_refresh"))
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the warehouse fact partitioned by invoice day; returns it read back."""
     return B.write_partitioned(spark, warehouse_fact(spark, data_dir), new_run_dir(spark, "write_partitioned"))
 
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the warehouse fact clustered by date, type and customer; returns it read back."""
     return B.write_clustered(spark, warehouse_fact(spark, data_dir), new_run_dir(spark, "write_clustered"))
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four published reports as CSV files; returns their row counts."""
     staged = warehouse_staged(spark, data_dir)
     return B.export_reports(
         spark, W.fact_sales_warehouse(staged), W.dim_product_warehouse(staged), new_run_dir(spark, "export_reports")
@@ -376,16 +433,19 @@ def reload_with_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw lines as a stream into a table; returns the table."""
     root = new_run_dir(spark, "stream_stage_lines")
     return S.stream_stage_lines(spark, S.file_glob(table_path(data_dir, "retail_raw")), f"{root}/staged", f"{root}/checkpoint")
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly SALE revenue kept up to date from a stream of lines."""
     root = new_run_dir(spark, "stream_monthly_revenue")
     return S.stream_monthly_revenue(spark, S.file_glob(table_path(data_dir, "retail_raw")), f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_new_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the later delivery not received before, as a stream."""
     root = new_run_dir(spark, "stream_new_line_dedup")
     return S.stream_new_line_dedup(
         spark,
@@ -397,6 +457,7 @@ def stream_new_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention kept up to date from a stream of lines."""
     root = new_run_dir(spark, "stream_cohort_retention")
     return S.stream_cohort_retention(spark, S.file_glob(table_path(data_dir, "retail_raw")), f"{root}/out", f"{root}/checkpoint")
 
