@@ -146,7 +146,16 @@ class TableStore:
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema=None, partitioned: bool = False) -> None:
-    """(Re)create an external Parquet table ``name`` over ``path``; data is not touched."""
+    """(Re)create an external Parquet table ``name`` over ``path``; data is not touched.
+
+    An existing external table or view of that name is replaced (dropping it removes
+    only the catalog entry); a managed table is refused, since dropping it would delete
+    data this job did not write.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table; refusing to replace it")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if schema is not None and not partitioned:
         spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
