@@ -1,4 +1,5 @@
-"""Growth, tiles, segments, cohorts and rounding on hand-made inputs."""
+"""Growth, tiles, segments, cohorts and rounding on hand-made inputs (made up for
+the tests)."""
 
 import datetime as dt
 from decimal import Decimal

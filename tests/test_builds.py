@@ -1,4 +1,6 @@
-"""Stored builds: atomic publication, reruns, layouts, exports and delivery folding."""
+"""Stored builds: atomic publication, reruns, layouts, exports and delivery folding.
+
+Hand-made lines in these tests are made up for the tests."""
 
 import os
 import tempfile

@@ -1,4 +1,4 @@
-"""Dimension rules of both profiles on hand-made lines."""
+"""Dimension rules of both profiles on hand-made lines (made up for the tests)."""
 
 import datetime as dt
 

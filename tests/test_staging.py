@@ -1,4 +1,5 @@
-"""Classification, cleaning and money rules of both profiles on hand-made lines."""
+"""Classification, cleaning and money rules of both profiles on hand-made lines
+(all invoice lines here are made up for the tests)."""
 
 import datetime as dt
 from decimal import Decimal
