@@ -449,7 +449,7 @@ def stream_new_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_new_line_dedup")
     return S.stream_new_line_dedup(
         spark,
-        raw_lines(spark, data_dir),
+        S.file_glob(table_path(data_dir, "retail_raw")),
         S.file_glob(table_path(data_dir, "retail_new_lines")),
         f"{root}/out",
         f"{root}/checkpoint",
