@@ -245,26 +245,33 @@ def export_reports(spark: SparkSession, fact: DataFrame, dim_product: DataFrame,
     """Write one CSV file with a header per report as a new export run (the newest
     committed run replaces earlier exports) and count the data rows in each file.
 
-    Reports are small (months, segments, cohort cells, k products), so each is
-    coalesced into one file.
+    Lines are assembled here, so text fields are always double-quoted and numbers never
+    are; the files are written with the plain text writer, one file per report. Reports
+    are small (months, segments, cohort cells, k products), so each goes through one
+    task, sorted into report order.
     """
+    from pyspark.sql import Window
+
     store = TableStore(spark, root)
     run = new_run_id()
     counts = None
     for report, (df, order) in report_frames(fact, dim_product, k).items():
         cols = EXPORT_COLUMNS[report]
-        body = df.orderBy(*order).select(*[_csv_field(df, c) for c in cols])
+        body = df.select(
+            F.row_number().over(Window.orderBy(*order)).alias("_ord"),  # a report-sized window
+            F.concat_ws(",", *[_csv_field(df, c) for c in cols]).alias("value"),
+        )
+        header = spark.range(1).select(F.lit(0).alias("_ord"), F.lit(",".join(cols)).alias("value"))
         path = store.table_path(run, report)
         (
-            body.coalesce(1)
+            header.unionByName(body)
+            .coalesce(1)
+            .sortWithinPartitions("_ord")
+            .select("value")
             .write.mode("errorifexists")
-            .option("header", True)
-            .option("quote", "")
-            .option("escape", "")
-            .option("emptyValue", "")
-            .csv(path)
+            .text(path)
         )
-        back = spark.read.option("header", True).option("multiLine", True).csv(path)
+        back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
         one = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(report).alias("report"), "rows")
         counts = one if counts is None else counts.unionByName(one)
     store.commit(run, list(EXPORT_COLUMNS))

@@ -2,6 +2,7 @@
 
 Hand-made lines in these tests are made up for the tests."""
 
+import csv
 import os
 import tempfile
 from collections import Counter
@@ -10,6 +11,7 @@ import pytest
 from helpers import raw_rows
 from pyspark.sql import functions as F
 
+from ledgerlake.plans import analytics as A
 from ledgerlake.plans import builds as B
 from ledgerlake.plans import etl as E
 from ledgerlake.plans import warehouse as W
@@ -73,11 +75,14 @@ def test_exports_have_header_and_quoted_text(spark, sf001):
     assert counts["top_products"] == 10 and counts["rfm_segmentation"] <= 6
     run = TableStore(spark, root).current_run()
     folder = os.path.join(root, "runs", run, "top_products")
-    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    files = [f for f in os.listdir(folder) if f.startswith("part-")]
     assert len(files) == 1
     lines = open(os.path.join(folder, files[0])).read().splitlines()
     assert lines[0] == "stock_code,description,total_revenue,total_qty"
     assert lines[1].startswith('"') and len(lines) == 11
+    first = next(csv.reader([lines[1]]))
+    top = A.top_products(W.fact_sales_warehouse(staged), W.dim_product_warehouse(staged), 1).first()
+    assert first == [top["stock_code"], top["description"] or "", f"{top['total_revenue']}", str(top["total_qty"])]
 
 
 def test_folding_deliveries_is_idempotent(spark):
@@ -103,3 +108,15 @@ def test_warehouse_build_rerun_reproduces_tables(spark, sf001):
         assert Counter(first.tables[name].collect()) == Counter(second.tables[name].collect()), name
     assert spark.table("fact_sales_warehouse").count() == first.fact.count()
     assert spark.table("stage_warehouse").count() == first.fact.count()
+
+
+def test_csv_fields_with_commas_quotes_and_newlines(spark):
+    from ledgerlake.plans.builds import _csv_field
+
+    # Made-up texts with separators, quotes and a line break.
+    df = spark.createDataFrame([("a,b", 1), ('x"y', 2), ("two\nlines", None)], "t string, n int")
+    folder = os.path.join(fresh_dir(), "out")
+    df.select(F.concat_ws(",", _csv_field(df, "t"), _csv_field(df, "n")).alias("value")).coalesce(1).write.text(folder)
+    text = "".join(open(os.path.join(folder, f)).read() for f in sorted(os.listdir(folder)) if f.startswith("part-"))
+    parsed = list(csv.reader(text.splitlines(keepends=True)))
+    assert sorted(parsed) == sorted([["a,b", "1"], ['x"y', "2"], ["two\nlines", ""]])
