@@ -4,7 +4,8 @@
     python -m ledgerlake quality_report /data/sales --fail-on-test-failure
 
 Without ``--out`` the first rows are printed. With ``--fail-on-test-failure`` a data
-test report that has a failing test makes the command exit with status 1. Session
+test report with a failing test, or a warehouse build whose tests fail (its tables
+are kept), makes the command exit with status 1. Session
 settings (master, ``spark.checkpoint.dir``, memory) come from ``spark-submit`` or the
 environment, as for any Spark application; the web UI is off for these batch runs.
 """
@@ -34,13 +35,16 @@ def main(argv: list[str] | None = None) -> int:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    result = getattr(jobs, args.query)(spark, args.data_dir)
-    if args.fail_on_test_failure and {"test", "status"} <= set(result.columns):
-        try:
-            enforce(result)
-        except DataTestFailure as failure:
-            print(failure, file=sys.stderr)
-            return 1
+    try:
+        if args.query == "warehouse_build":
+            result = jobs.warehouse_build(spark, args.data_dir, strict=args.fail_on_test_failure)
+        else:
+            result = getattr(jobs, args.query)(spark, args.data_dir)
+            if args.fail_on_test_failure and {"test", "status"} <= set(result.columns):
+                enforce(result)
+    except DataTestFailure as failure:
+        print(failure, file=sys.stderr)
+        return 1
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -381,11 +381,12 @@ def land_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.land_raw_table(spark, table_path(data_dir, "retail_raw"), new_run_dir(spark, "land_raw_table"))
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw table, then build and test the warehouse; returns the stored fact."""
+def warehouse_build(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Land the raw table, then build and test the warehouse; returns the stored fact.
+    With ``strict`` a failing data test fails the run after the tables are stored."""
     root = new_run_dir(spark, "warehouse_build")
     B.land_raw_table(spark, table_path(data_dir, "retail_raw"), root)
-    return B.warehouse_build(spark, root).fact
+    return B.warehouse_build(spark, root, strict=strict).fact
 
 
 def etl_daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
