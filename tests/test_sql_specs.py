@@ -60,3 +60,18 @@ def test_results_do_not_depend_on_session_time_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert actual == expected
+
+
+@pytest.mark.parametrize("name", ["stage_warehouse", "stage_etl", "kpi_summary", "cohort_retention", "rfm_segments"])
+def test_results_do_not_depend_on_ansi_mode(spark, name):
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), "odd")
+    expected = rows_of(duck(data_dir, sql_specs.render(name)))
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        actual = rows_of(getattr(jobs, name)(spark, data_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert actual == expected
