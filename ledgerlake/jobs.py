@@ -314,12 +314,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that occur more than once in dimensions and marts."""
-    staged_pos = E.stage_etl_with_position(raw_lines(spark, data_dir))
-    return Q.check_unique(
-        warehouse_tables(spark, data_dir),
-        E.dim_product_etl(staged_pos.select(*E.STAGED_COLUMNS)),
-        E.dim_customer_etl(staged_pos),
-    )
+    _, _, products_etl, customers_etl = etl_dimensions(spark, data_dir)
+    return Q.check_unique(warehouse_tables(spark, data_dir), products_etl, customers_etl)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
