@@ -1,0 +1,19 @@
+-- Tested columns holding NULLs, with their counts.
+WITH s AS ({stage_warehouse}), f AS ({fact_sales_warehouse}), d AS ({dim_date_fixed}),
+p AS ({dim_product_warehouse}), c AS ({dim_customer_warehouse}), m AS ({mom_growth}), r AS ({rfm_segments}),
+counts AS (
+    SELECT 'stage_warehouse' AS model, 'invoice_no' AS column_name, count(*) FILTER (WHERE invoice_no IS NULL) AS failures FROM s
+    UNION ALL SELECT 'stage_warehouse', 'quantity', count(*) FILTER (WHERE quantity IS NULL) FROM s
+    UNION ALL SELECT 'stage_warehouse', 'revenue', count(*) FILTER (WHERE revenue IS NULL) FROM s
+    UNION ALL SELECT 'stage_warehouse', 'transaction_type', count(*) FILTER (WHERE transaction_type IS NULL) FROM s
+    UNION ALL SELECT 'dim_date_fixed', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM d
+    UNION ALL SELECT 'dim_product_warehouse', 'product_key', count(*) FILTER (WHERE product_key IS NULL) FROM p
+    UNION ALL SELECT 'dim_product_warehouse', 'stock_code', count(*) FILTER (WHERE stock_code IS NULL) FROM p
+    UNION ALL SELECT 'dim_customer_warehouse', 'customer_key', count(*) FILTER (WHERE customer_key IS NULL) FROM c
+    UNION ALL SELECT 'fact_sales_warehouse', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM f
+    UNION ALL SELECT 'fact_sales_warehouse', 'product_key', count(*) FILTER (WHERE product_key IS NULL) FROM f
+    UNION ALL SELECT 'fact_sales_warehouse', 'customer_key', count(*) FILTER (WHERE customer_key IS NULL) FROM f
+    UNION ALL SELECT 'mom_growth', 'year_month', count(*) FILTER (WHERE year_month IS NULL) FROM m
+    UNION ALL SELECT 'rfm_segments', 'customer_key', count(*) FILTER (WHERE customer_key IS NULL) FROM r
+)
+SELECT * FROM counts WHERE failures > 0
