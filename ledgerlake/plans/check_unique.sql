@@ -1,0 +1,12 @@
+-- Key values occurring more than once in the dimensions, marts and ETL constraints.
+WITH d AS ({dim_date_fixed}), p AS ({dim_product_warehouse}), c AS ({dim_customer_warehouse}),
+m AS ({mom_growth}), r AS ({rfm_segments}), pe AS ({dim_product_etl}), ce AS ({dim_customer_etl})
+SELECT 'dim_date_fixed' AS model, 'date_key' AS column_name, CAST(date_key AS VARCHAR) AS value, count(*) AS occurrences
+FROM d WHERE date_key IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
+UNION ALL SELECT 'dim_product_warehouse', 'product_key', product_key, count(*) FROM p WHERE product_key IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
+UNION ALL SELECT 'dim_customer_warehouse', 'customer_key', customer_key, count(*) FROM c WHERE customer_key IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
+UNION ALL SELECT 'mom_growth', 'year_month', year_month, count(*) FROM m WHERE year_month IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
+UNION ALL SELECT 'rfm_segments', 'customer_key', customer_key, count(*) FROM r WHERE customer_key IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
+UNION ALL SELECT 'dim_product_etl', 'stock_code', stock_code, count(*) FROM pe WHERE stock_code IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
+UNION ALL SELECT 'dim_customer_etl', 'customer_id|country', customer_id || '|' || country, count(*) FROM ce
+    WHERE customer_id IS NOT NULL AND country IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1
