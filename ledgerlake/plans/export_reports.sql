@@ -1,0 +1,5 @@
+-- Data rows written for each of the four published reports.
+SELECT 'mom_growth' AS report, count(*) AS rows FROM ({mom_growth})
+UNION ALL SELECT 'rfm_segmentation', count(*) FROM ({rfm_segment_summary})
+UNION ALL SELECT 'cohort_retention', count(*) FROM ({cohort_retention})
+UNION ALL SELECT 'top_products', count(*) FROM ({top_products})

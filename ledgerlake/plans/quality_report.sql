@@ -1,0 +1,33 @@
+-- The 24 declared data tests with their failing rows and status.
+WITH s AS ({stage_warehouse}), f AS ({fact_sales_warehouse}), d AS ({dim_date_fixed}),
+p AS ({dim_product_warehouse}), c AS ({dim_customer_warehouse}), m AS ({mom_growth}), r AS ({rfm_segments}),
+t AS (
+    SELECT 'not_null' AS test, 'stage_warehouse' AS model, 'invoice_no' AS column_name, count(*) FILTER (WHERE invoice_no IS NULL) AS failures FROM s
+    UNION ALL SELECT 'not_null', 'stage_warehouse', 'quantity', count(*) FILTER (WHERE quantity IS NULL) FROM s
+    UNION ALL SELECT 'not_null', 'stage_warehouse', 'revenue', count(*) FILTER (WHERE revenue IS NULL) FROM s
+    UNION ALL SELECT 'not_null', 'stage_warehouse', 'transaction_type', count(*) FILTER (WHERE transaction_type IS NULL) FROM s
+    UNION ALL SELECT 'accepted_values', 'stage_warehouse', 'transaction_type',
+        count(*) FILTER (WHERE transaction_type NOT IN ('SALE', 'CANCELLATION', 'SHIPPING', 'WRITE_OFF', 'ADJUSTMENT')) FROM s
+    UNION ALL SELECT 'accepted_values', 'fact_sales_warehouse', 'transaction_type',
+        count(*) FILTER (WHERE transaction_type NOT IN ('SALE', 'CANCELLATION', 'SHIPPING', 'WRITE_OFF', 'ADJUSTMENT')) FROM f
+    UNION ALL SELECT 'not_null', 'dim_date_fixed', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM d
+    UNION ALL SELECT 'not_null', 'dim_product_warehouse', 'product_key', count(*) FILTER (WHERE product_key IS NULL) FROM p
+    UNION ALL SELECT 'not_null', 'dim_product_warehouse', 'stock_code', count(*) FILTER (WHERE stock_code IS NULL) FROM p
+    UNION ALL SELECT 'not_null', 'dim_customer_warehouse', 'customer_key', count(*) FILTER (WHERE customer_key IS NULL) FROM c
+    UNION ALL SELECT 'not_null', 'mom_growth', 'year_month', count(*) FILTER (WHERE year_month IS NULL) FROM m
+    UNION ALL SELECT 'not_null', 'rfm_segments', 'customer_key', count(*) FILTER (WHERE customer_key IS NULL) FROM r
+    UNION ALL SELECT 'not_null', 'fact_sales_warehouse', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM f
+    UNION ALL SELECT 'not_null', 'fact_sales_warehouse', 'product_key', count(*) FILTER (WHERE product_key IS NULL) FROM f
+    UNION ALL SELECT 'not_null', 'fact_sales_warehouse', 'customer_key', count(*) FILTER (WHERE customer_key IS NULL) FROM f
+    UNION ALL SELECT 'unique', 'dim_date_fixed', 'date_key', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM d WHERE date_key IS NOT NULL GROUP BY date_key HAVING count(*) > 1)
+    UNION ALL SELECT 'unique', 'dim_product_warehouse', 'product_key', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM p WHERE product_key IS NOT NULL GROUP BY product_key HAVING count(*) > 1)
+    UNION ALL SELECT 'unique', 'dim_customer_warehouse', 'customer_key', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM c WHERE customer_key IS NOT NULL GROUP BY customer_key HAVING count(*) > 1)
+    UNION ALL SELECT 'unique', 'mom_growth', 'year_month', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM m WHERE year_month IS NOT NULL GROUP BY year_month HAVING count(*) > 1)
+    UNION ALL SELECT 'unique', 'rfm_segments', 'customer_key', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM r WHERE customer_key IS NOT NULL GROUP BY customer_key HAVING count(*) > 1)
+    UNION ALL SELECT 'relationships', 'fact_sales_warehouse', 'date_key', count(*) FILTER (WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM d)) FROM f
+    UNION ALL SELECT 'relationships', 'fact_sales_warehouse', 'product_key', count(*) FILTER (WHERE product_key IS NOT NULL AND product_key NOT IN (SELECT product_key FROM p)) FROM f
+    UNION ALL SELECT 'relationships', 'fact_sales_warehouse', 'customer_key',
+        count(*) FILTER (WHERE customer_key IS NOT NULL AND customer_key NOT IN (SELECT customer_key FROM c WHERE customer_key IS NOT NULL)) FROM f
+    UNION ALL SELECT 'row_count', 'fact_sales_warehouse', '*', CASE WHEN (SELECT count(*) FROM f) <> (SELECT count(*) FROM s) THEN 1 ELSE 0 END
+)
+SELECT test, model, column_name, CAST(failures AS BIGINT) AS failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM t
