@@ -34,7 +34,7 @@ def _ratio(num: str, den: str, digits: int, factor: int) -> str:
 
 
 # Shared sub-queries that are not published queries themselves.
-HELPERS = ("etl_star", "dim_date_fixed")
+HELPERS = ("etl_star", "dim_date_fixed", "etl_loaded_fact")
 
 
 def names(include_helpers: bool = False) -> list[str]:

@@ -75,3 +75,15 @@ def test_results_do_not_depend_on_ansi_mode(spark, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert actual == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_loaded_etl_fact_matches_sql_apart_from_row_numbers(spark, folder):
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    expected = rows_of(duck(data_dir, sql_specs.render("etl_loaded_fact")))
+    loaded = jobs.etl_daily_reload(spark, data_dir)
+    assert rows_of(loaded.drop("sales_key").collect()) == expected
+    keys = sorted(r[0] for r in loaded.select("sales_key").collect())
+    assert keys == list(range(1, len(keys) + 1))
