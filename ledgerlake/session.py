@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -39,11 +40,18 @@ def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
 
     This cuts the lineage like ``checkpoint()`` (a lost executor re-reads the files
     instead of recomputing the plan) but stores columnar, compressed files, which is
-    several times faster to write and read than a checkpointed RDD.
+    several times faster to write and read than a checkpointed RDD. The folder is
+    deleted when the session's JVM ends. Spark deletes the shuffle files of a finished
+    step once the step's objects are collected, so both collectors run here; a job of many
+    steps then needs the disk of its largest step, not of all.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    gc.collect()
+    spark._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
