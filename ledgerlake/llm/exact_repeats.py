@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.shingles import map_texts, mix
 from ledgerlake.llm.suffix_array import suffix_array
-from ledgerlake.session import materialize
+from ledgerlake.session import discard, materialize
 
 LENGTH = 200
 _GRAM = 16
@@ -83,6 +83,7 @@ def remove_repeats(documents: DataFrame, *, length: int = LENGTH, crowd: int = C
     )
     keys = keys.where("n > 1").select("key", (F.col("low") == F.col("high")).alias("alike"))
     shared = materialize(rows.join(keys, "key"), "shared-runs")
+    discard(found)
 
     partly = shared.where("not alike")
     different = materialize(
@@ -103,6 +104,7 @@ def remove_repeats(documents: DataFrame, *, length: int = LENGTH, crowd: int = C
     )
     many = _by_string(pieces.join(crowded, "key", "left_semi"), length)
     starts = materialize(whole.unionByName(part).unionByName(many), "repeated-starts")
+    discard(shared, different, pieces)
 
     def removed(doc_id: int, text: bytes, spans: list[dict] | None) -> dict:
         merged: list[list[int]] = []

@@ -17,6 +17,7 @@ from ledgerlake.llm.shingles import map_texts, mix, shingle_hashes, word_hashes
 from ledgerlake.session import materialize
 
 BANDS, ROWS = 48, 6  # a pair at similarity 0.8 is missed once in two million
+HUBS = 2
 _BLOCK = 1024
 
 
@@ -47,9 +48,11 @@ def near_duplicates(
     doc_id of its group) and kept (whether it is that smallest one). A text with fewer words
     is one shingle; a text without words has none and is linked with nothing.
 
-    Documents with equal sets are compared as one. Each member of a band's bucket is compared
-    with the bucket's first; then all members still in different groups are compared with each
-    other, so that no bucket needs all of its pairs and none of its links is lost.
+    Documents with equal sets are compared as one. The members of a band's bucket are compared
+    with its hub, the member that shares most buckets with others; this is repeated with the
+    next hubs for buckets that still hold several groups. Members left in different groups are
+    then compared with each other. So a large group takes few comparisons a member, and no link
+    is lost.
     """
 
     def sketch(doc_id: int, text: bytes) -> dict:
@@ -83,8 +86,8 @@ def near_duplicates(
         classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"
     ).dropDuplicates(["doc_id"])
     entries = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("id").alias("first"), F.count("id").alias("members")).where("members > 1")
-    buckets = materialize(entries.join(shared.drop("members"), "band"), "buckets")
+    shared = entries.groupBy("band").agg(F.count("id").alias("members")).where("members > 1")
+    buckets = materialize(entries.join(shared, "band"), "buckets")
 
     wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
     sets = materialize(
@@ -92,9 +95,21 @@ def near_duplicates(
                   full_set, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]),
         "shingle-sets",
     )
-    links = materialize(_verified(buckets.where("id != first").select("first", "id"), sets, percent), "pairs")
-    groups = connected_components(links, "first", "id")
-    links = links.unionByName(_verified(_open_pairs(buckets, groups, percent), sets, percent))
+    central = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
+    waiting = buckets.join(central, "id").select("band", "id", "n", "weight", F.col("id").alias("g"))
+    links = None
+    for _ in range(HUBS):
+        waiting = materialize(waiting, "open-buckets")
+        hubs = waiting.groupBy("band").agg(F.max(F.struct("weight", "id", "g")).alias("hub"))
+        pairs = waiting.join(hubs, "band").where("g != hub.g").select(F.col("hub.id").alias("first"), "id")
+        found = _verified(pairs, sets, percent)
+        links = materialize(found if links is None else links.unionByName(found), "pairs")
+        groups = connected_components(links, "first", "id").withColumnRenamed("node", "id")
+        rest = waiting.join(hubs, "band").where("id != hub.id").drop("hub", "g").join(groups, "id", "left")
+        rest = rest.select("band", "id", "n", "weight", F.coalesce("component", "id").alias("g"))
+        mixed = rest.groupBy("band").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
+        waiting = rest.join(mixed.select("band"), "band", "left_semi")
+    links = links.unionByName(_verified(_open_pairs(materialize(waiting, "open-buckets"), percent), sets, percent))
     groups = connected_components(links, "first", "id").select(F.col("node").alias("id"), "component")
 
     members = sketches.join(classes, same, "left").join(groups, "id", "left")
@@ -104,16 +119,11 @@ def near_duplicates(
     )
 
 
-def _open_pairs(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket in different groups, neither of them its first member, whose sizes
-    allow the similarity."""
-    grouped = buckets.where("id != first").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    grouped = grouped.select("band", "id", "n", F.coalesce("component", "id").alias("g"))
-    mixed = grouped.groupBy("band").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
-    rest = materialize(grouped.join(mixed.select("band"), "band", "left_semi"), "open-buckets")
-    other = rest.select("band", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("g").alias("g2"))
+def _open_pairs(waiting: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket that are in different groups and whose sizes allow the similarity."""
+    other = waiting.select("band", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("g").alias("g2"))
     fits = F.least("n", "n2") * 100 >= F.greatest("n", "n2") * percent
-    pairs = rest.join(other, (rest.band == other.band) & (F.col("id") < F.col("id2")) & (F.col("g") != F.col("g2")) & fits)
+    pairs = waiting.join(other, "band").where((F.col("id") < F.col("id2")) & (F.col("g") != F.col("g2")) & fits)
     return pairs.select(F.col("id").alias("first"), F.col("id2").alias("id"))
 
 
