@@ -52,7 +52,15 @@ def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     gc.collect()
     spark._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored.stored_at = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Delete the files of frames from ``materialize`` that nothing will read again."""
+    for df in stored:
+        df.stored_at.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(df.stored_at, True)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
