@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import defaultdict
 
@@ -15,6 +16,9 @@ from ledgerlake.session import materialize
 
 GROUP = 50_000  # pieces that one task packs together
 _END = b"\0\0\0\0"
+# A word ends before these marks in any case, so a space there changes no token, but the word
+# is then remembered once and not once with each mark.
+_BEFORE_MARK = re.compile(r"(?<=[A-Za-z])(?=[.,])")
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
@@ -22,7 +26,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, size: int) -> DataFr
     shorter. ``tokenizer_path`` names a tokenizers file of the kind that drops white space."""
 
     def cut(doc_id: int, raw: bytes) -> list[dict]:
-        ids = b"".join(piece_ids(tokenizer_path).of(raw.decode("utf-8", "replace").split(" "))) + _END
+        words = _BEFORE_MARK.sub(" ", raw.decode("utf-8", "replace")).split(" ")
+        ids = b"".join(piece_ids(tokenizer_path).of(words)) + _END
         return [
             {
                 "doc_id": doc_id,

@@ -66,7 +66,7 @@ def randomness(candidates: DataFrame, value: str = "value") -> DataFrame:
     the alphabet, the number of runs above and below its middle, and the correlation of
     neighbouring letters.
     """
-    plain = F.rtrim(F.translate(value, "-_", "+/"), F.lit("="))
+    plain = F.regexp_replace(F.translate(value, "-_", "+/"), "=+$", "")
     alphabet = F.coalesce(*[F.when(plain.rlike(p), F.lit(a)) for p, a in _ENCODINGS])
     frame = candidates.withColumns({"_v": plain, "_a": alphabet})
     frame = frame.withColumns({"_n": F.length("_v").cast("double"), "_k": F.length("_a").cast("double")})

@@ -15,7 +15,7 @@ from ledgerlake.llm.shingles import map_texts
 CHUNK = 65_536  # characters of a text that are encoded at once
 OVERLAP = 1_024
 _MARGIN = 32  # longer than any special token, which a chunk's end could cut
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 _GAP = re.compile(r"(?<=\S)(?= )")
 
 
