@@ -199,8 +199,10 @@ def lookup_miss_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mom_growth_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly growth report over the loaded ETL star."""
-    return R.mom_growth_etl(etl_star(spark, data_dir))
+    """Monthly growth report over the ETL profile's lines and calendar."""
+    staged = etl_staged(spark, data_dir)
+    loaded = E.load_ready_fact(E.fact_without_keys(staged), numbered=False)
+    return R.mom_growth_etl(E.star_with_dates(loaded, E.dim_date_observed(staged)))
 
 
 def rfm_segmentation_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,8 +217,8 @@ def cohort_retention_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily SALE series over the ETL calendar, empty days included."""
-    staged, dates, products, customers = etl_dimensions(spark, data_dir)
-    return R.daily_revenue(dates, E.fact_sales_etl(staged, products, customers))
+    staged = etl_staged(spark, data_dir)
+    return R.daily_revenue(E.dim_date_observed(staged), E.fact_without_keys(staged))
 
 
 # ---------------------------------------------------------------- reports

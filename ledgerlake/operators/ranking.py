@@ -7,9 +7,6 @@ per-partition count table (one row per partition, so its size is bounded by the
 partition count, not by the data). The ordered rows are written once to the shared
 folder so the counts and the numbering see the same rows and ids, even after a lost
 executor.
-
-Inputs below ``local_limit`` rows take the single-window plan instead: the size is
-checked first, and the result is identical.
 """
 
 from __future__ import annotations
@@ -19,10 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import materialize, shared_dir
-
-# Rows up to which one ordered window partition is cheaper than the distributed plan.
-LOCAL_LIMIT = 1_000_000
+from ledgerlake.session import materialize
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -32,35 +26,17 @@ def _to_columns(order: Sequence[Column | str]) -> list[Column]:
 
 
 def sequential_index(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    name: str,
-    *,
-    partitions: int | None = None,
-    row_count: int | None = None,
-    local_limit: int = LOCAL_LIMIT,
+    df: DataFrame, order: Sequence[Column | str], name: str, *, partitions: int | None = None
 ) -> DataFrame:
     """Add ``name`` = 1..n in the given total order (the order must have no ties).
 
     With an empty ``order`` the numbering is dense and unique but in no particular order.
     """
     cols = _to_columns(order)
-    spark = df.sparkSession
-    shared_dir(spark)
+    laid_out = df
     if cols:
-        if row_count is None:
-            # Materialise once: the size check and the numbering then read the same
-            # rows instead of running the input's plan twice.
-            df = materialize(df, "numbering-input")
-            n = df.count()
-        else:
-            n = row_count
-        if n <= local_limit:
-            return df.withColumn(name, F.row_number().over(Window.orderBy(*cols)).cast("long"))
-        nparts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        nparts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         laid_out = df.repartitionByRange(nparts, *cols).sortWithinPartitions(*cols)
-    else:
-        laid_out = df
     tagged = materialize(laid_out.withColumn("_mid", F.monotonically_increasing_id()), "numbering")
     pid = F.shiftright(F.col("_mid"), _ID_BITS)
     counts = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
@@ -92,18 +68,10 @@ def tile_of_rank(rank: Column, n: Column | int, tiles: int) -> Column:
 
 
 def ntile_by(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    tiles: int,
-    name: str,
-    *,
-    row_count: int | None = None,
-    local_limit: int = LOCAL_LIMIT,
+    df: DataFrame, order: Sequence[Column | str], tiles: int, name: str, *, partitions: int | None = None
 ) -> DataFrame:
     """Add ``name`` = NTILE(``tiles``) over the total ``order`` (ties must be broken)."""
-    n = df.count() if row_count is None else row_count
-    cols = _to_columns(order)
-    if n <= local_limit:
-        return df.withColumn(name, F.ntile(tiles).over(Window.orderBy(*cols)).cast("int"))
-    ranked = sequential_index(df, cols, "_rank", row_count=n, local_limit=local_limit)
-    return ranked.withColumn(name, tile_of_rank(F.col("_rank"), n, tiles)).drop("_rank")
+    ranked = sequential_index(df, order, "_rank", partitions=partitions)
+    total = ranked.agg(F.count("_rank").alias("_total"))  # one row
+    tile = tile_of_rank(F.col("_rank"), F.col("_total"), tiles)
+    return ranked.join(F.broadcast(total), F.lit(True)).withColumn(name, tile).drop("_rank", "_total")

@@ -24,7 +24,6 @@ from ledgerlake.functions.dates import month_index, year_month
 from ledgerlake.functions.money import rounded_ratio
 from ledgerlake.operators.ranking import ntile_by
 from ledgerlake.schemas import SUM_MONEY
-from ledgerlake.session import materialize
 
 # RFM segment rules, first match wins; a score triple matching none is 'Others'.
 SEGMENT_RULES = (
@@ -145,16 +144,11 @@ def segment_of(r: Column, f: Column, m: Column) -> Column:
 
 
 def score_rfm(metrics: DataFrame, key: str = "customer_key", tiles: int = RFM_TILES) -> DataFrame:
-    """Add r_score, f_score, m_score (quintiles, ties broken by the key) and segment.
-
-    The metrics are materialised once: they feed a size check and three orderings.
-    """
-    base = materialize(metrics, "rfm-metrics")
-    n = base.count()
+    """Add r_score, f_score, m_score (quintiles, ties broken by the key) and segment."""
     k = F.col(key).asc()
-    scored = ntile_by(base, [F.col("recency_days").desc_nulls_last(), k], tiles, "r_score", row_count=n)
-    scored = ntile_by(scored, [F.col("frequency").asc(), k], tiles, "f_score", row_count=n)
-    scored = ntile_by(scored, [F.col("monetary").asc(), k], tiles, "m_score", row_count=n)
+    scored = ntile_by(metrics, [F.col("recency_days").desc_nulls_last(), k], tiles, "r_score")
+    scored = ntile_by(scored, [F.col("frequency").asc(), k], tiles, "f_score")
+    scored = ntile_by(scored, [F.col("monetary").asc(), k], tiles, "m_score")
     return scored.withColumn(
         "segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score"))
     )

@@ -6,7 +6,7 @@ rows in a total order without moving them into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,20 +183,39 @@ def load_columns(fact: DataFrame) -> DataFrame:
         "customer_key",
         "invoice_no",
         "quantity",
-        F.round(decimal_price(F.col("unit_price"), T.DecimalType(38, 9)), 2).alias("unit_price"),
+        F.round(decimal_price(F.col("unit_price"), T.DecimalType(38, 18)), 2).alias("unit_price"),
         F.col("revenue").cast(T.DecimalType(38, 2)).alias("revenue"),
         "transaction_type",
     )
 
 
+def _fitting(name: str, dtype: T.DataType) -> Column:
+    """The column in a narrower type; a value outside its range is an error."""
+    narrow = F.col(name).try_cast(dtype)
+    lost = F.col(name).isNotNull() & narrow.isNull()
+    message = F.concat(F.lit(f"{name} does not fit {dtype.simpleString()}: "), F.col(name).cast("string"))
+    return F.when(lost, F.raise_error(message).cast(dtype)).otherwise(narrow)
+
+
+def fact_without_keys(staged: DataFrame) -> DataFrame:
+    """The cleaned lines in the fact's columns for reports that read no product or customer."""
+    none = F.lit(None).cast("int")
+    return staged.select(
+        date_key(F.to_date("invoice_date")).alias("date_key"),
+        none.alias("product_key"),
+        none.alias("customer_key"),
+        *["invoice_no", "quantity", "unit_price", "revenue", "transaction_type"],
+    )
+
+
 def load_ready_fact(fact: DataFrame, *, numbered: bool = True) -> DataFrame:
     """The fact as the loaded star stores it: narrower integer and decimal columns
-    and ``sales_key`` 1..n. A value that does not fit its column becomes NULL, which
-    the schema checks report (they run on ``load_columns``)."""
+    and ``sales_key`` 1..n. A value that does not fit its column fails the load, so the
+    tables loaded before stay in place."""
     wide = load_columns(fact)
     typed = wide.select(
         *[
-            F.col(f.name).try_cast(f.dataType).alias(f.name)
+            _fitting(f.name, f.dataType).alias(f.name)
             for f in ETL_LOADED_FACT_SCHEMA.fields
             if f.name != "sales_key"
         ]

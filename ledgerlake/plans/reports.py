@@ -329,9 +329,9 @@ def profile_table(df: DataFrame, date_column: str = "InvoiceDate") -> DataFrame:
         c = F.col(f.name)
         missing = c.isNull() | F.isnan(c) if f.dataType.simpleString() in floating else c.isNull()
         aggs.append(F.count_if(missing).alias(f"_m{i}"))
-    fmt = "yyyy-MM-dd HH:mm:ss"
-    aggs.append(F.date_format(F.min(date_column), fmt).alias("_min"))
-    aggs.append(F.date_format(F.max(date_column), fmt).alias("_max"))
+    # A cast of a zone-free time, unlike date_format, doesn't pass through the session's zone.
+    aggs.append(F.substring(F.min(date_column).cast("string"), 1, 19).alias("_min"))
+    aggs.append(F.substring(F.max(date_column).cast("string"), 1, 19).alias("_max"))
     one = df.agg(*aggs)
     entries = F.array(
         *[

@@ -30,19 +30,19 @@ def test_growth_skips_missing_months_and_zero(spark):
 
 
 @pytest.mark.parametrize("n,expected", [(7, [1, 1, 2, 2, 3, 4, 5]), (3, [1, 2, 3]), (10, [1, 1, 2, 2, 3, 3, 4, 4, 5, 5])])
-@pytest.mark.parametrize("local_limit", [10**6, 0])
-def test_tiles_match_sql_ntile(spark, n, expected, local_limit):
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_tiles_match_sql_ntile(spark, n, expected, partitions):
     df = spark.range(n).withColumn("m", F.lit(1))
-    got = ntile_by(df, [F.col("m"), F.col("id")], 5, "t", local_limit=local_limit).orderBy("id").collect()
+    got = ntile_by(df, [F.col("m"), F.col("id")], 5, "t", partitions=partitions).orderBy("id").collect()
     assert [r["t"] for r in got] == expected
 
 
 def test_distributed_numbering_is_dense_and_ordered(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k"))
-    got = sequential_index(df, [F.col("k").desc()], "n", local_limit=0).collect()
+    got = sequential_index(df, [F.col("k").desc()], "n", partitions=6).collect()
     assert sorted(r["n"] for r in got) == list(range(1, 5001))
     assert all(r["n"] == 5000 - r["k"] for r in got)
-    unordered = sequential_index(df, [], "n", local_limit=0).collect()
+    unordered = sequential_index(df, [], "n", partitions=6).collect()
     assert sorted(r["n"] for r in unordered) == list(range(1, 5001))
 
 

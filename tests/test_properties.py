@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import rounded_ratio
@@ -36,10 +37,10 @@ def test_rounded_ratio_is_exact(spark, pairs):
 @given(st.integers(min_value=1, max_value=60), st.integers(min_value=1, max_value=4))
 def test_tile_sizes_differ_by_at_most_one(spark, n, distinct):
     df = spark.range(n).withColumn("m", F.col("id") % distinct)
-    tiles = ntile_by(df, [F.col("m"), F.col("id")], 5, "t", local_limit=0)
+    tiles = ntile_by(df, [F.col("m"), F.col("id")], 5, "t", partitions=4)
     sizes = [r["count"] for r in tiles.groupBy("t").count().collect()]
     assert sum(sizes) == n and max(sizes) - min(sizes) <= 1
-    local = ntile_by(df, [F.col("m"), F.col("id")], 5, "t")
+    local = df.withColumn("t", F.ntile(5).over(Window.orderBy("m", "id")))
     assert sorted(tiles.collect()) == sorted(local.collect())
 
 
@@ -62,9 +63,8 @@ def test_invariants_on_sample(spark, sf01):
 def test_distributed_tiles_equal_window_tiles_on_sample(spark, sf01):
     fact = W.fact_sales_warehouse(W.stage_warehouse(raw_lines(spark, sf01)))
     metrics = A.rfm_metrics(fact)
-    n = metrics.count()
     for order in ([F.col("recency_days").desc_nulls_last(), F.col("customer_key")],
                   [F.col("frequency"), F.col("customer_key")], [F.col("monetary"), F.col("customer_key")]):
-        local = ntile_by(metrics, order, 5, "t", row_count=n)
-        spread = ntile_by(metrics, order, 5, "t", row_count=n, local_limit=0)
+        local = metrics.withColumn("t", F.ntile(5).over(Window.orderBy(*order)))
+        spread = ntile_by(metrics, order, 5, "t", partitions=7)
         assert sorted(local.select("customer_key", "t").collect()) == sorted(spread.select("customer_key", "t").collect())
