@@ -84,9 +84,9 @@ def randomness(candidates: DataFrame, value: str = "value") -> DataFrame:
     deviation = F.sqrt(both * (both - n) / (n * n * (n - 1)))
     mean = F.col("_m")
     serial = total(F.transform(pairs, lambda p: (p["a"] - mean) * (p["b"] - mean)))
-    serial = serial / total(F.transform(x, lambda v: (v - mean) * (v - mean))) * F.sqrt(n)
+    serial = F.try_divide(serial, total(F.transform(x, lambda v: (v - mean) * (v - mean)))) * F.sqrt(n)
     frame = frame.withColumns({
-        "_p2": F.when(both > n, 2 * _upper_tail(F.abs((runs - 1 - both / n) / deviation))).otherwise(0.0),
+        "_p2": F.when(both > n, 2 * _upper_tail(F.abs(F.try_divide(runs - 1 - both / n, deviation)))).otherwise(0.0),
         "_p3": F.coalesce(2 * _upper_tail(F.abs(serial)), F.lit(0.0)),
     })
     least = F.least("_p1", "_p2", "_p3") * 3
