@@ -16,6 +16,7 @@ from ledgerlake.operators import dedup as D
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import builds as B
 from ledgerlake.plans import etl as E
+from ledgerlake.plans import purchases as P
 from ledgerlake.plans import quality as Q
 from ledgerlake.plans import reports as R
 from ledgerlake.plans import warehouse as W
@@ -290,6 +291,16 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.profile_table(raw_lines(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products often bought on the same invoice, with their lift."""
+    return P.products_bought_together(warehouse_staged(spark, data_dir))
+
+
+def trace_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every returned line with the purchase it came from."""
+    return P.trace_returns(W.stage_warehouse(raw_lines(spark, data_dir), "source_pos"))
+
+
 # ---------------------------------------------------------------- data checks
 
 
@@ -539,4 +550,6 @@ PUBLISHED = (
     "stream_cohort_retention",
     "guest_revenue_share",
     "product_return_rates",
+    "products_bought_together",
+    "trace_returns",
 )

@@ -96,21 +96,19 @@ def yoy_growth(fact: DataFrame) -> DataFrame:
     that the dated sales cover only in part (ours: a month is partial when one of its
     days lies before the first or after the last sale day)."""
     months = monthly_sales(fact)
-    everything = Window.partitionBy()
+    everything = Window.partitionBy()  # one row per month
+    a_year_before = Window.orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-12, -12)
     bounded = months.select(
         "year",
         "month",
         "revenue",
         F.min("first_day").over(everything).alias("data_start"),
         F.max("last_day").over(everything).alias("data_end"),
-    )
-    earlier = months.select(
-        (F.col("year") + 1).alias("year"), "month", F.col("revenue").alias("prev_year_revenue")
+        F.first("revenue").over(a_year_before).alias("prev_year_revenue"),
     )
     start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
     return (
-        bounded.join(earlier, ["year", "month"], "left")
-        .select(
+        bounded.select(
             F.format_string("%04d-%02d", "year", "month").alias("year_month"),
             "revenue",
             F.col("prev_year_revenue").cast(SUM_MONEY).alias("prev_year_revenue"),

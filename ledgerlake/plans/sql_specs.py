@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from ledgerlake.constants import WHITESPACE_CHARS
+from ledgerlake.constants import NON_PRODUCT_CODES, SHIPPING_CODES, WHITESPACE_CHARS
 
 HERE = Path(__file__).parent
 
@@ -48,6 +48,8 @@ def render(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
     parts = {
         "ws": _quoted(WHITESPACE_CHARS),
+        "non_product_codes": ", ".join(map(_quoted, NON_PRODUCT_CODES)),
+        "shipping_codes": ", ".join(map(_quoted, SHIPPING_CODES)),
         "growth": _ratio("revenue - prev", "prev", 2, 100),
         "return_rate": _ratio("cancelled_revenue", "sales_revenue", 1, 100),
         "kpi_return_rate": _ratio("-cancelled", "sales", 1, 100),

@@ -28,11 +28,12 @@ from ledgerlake.operators.skew import salted_join
 from ledgerlake.schemas import WAREHOUSE_FACT_SCHEMA, WAREHOUSE_STAGED_SCHEMA
 
 
-def stage_warehouse(raw: DataFrame) -> DataFrame:
+def stage_warehouse(raw: DataFrame, *more: str) -> DataFrame:
     """Type, trim and classify every raw line; one row out per row in.
 
     Description and country lose outer white space of any kind (a blank stays '');
-    price becomes decimal(17,9) and revenue the cent-rounded decimal product.
+    price becomes decimal(17,9) and revenue the cent-rounded decimal product. Raw columns
+    named in ``more`` are passed on.
     """
     price = decimal_price(F.col("Price"))
     staged = raw.select(
@@ -50,8 +51,9 @@ def stage_warehouse(raw: DataFrame) -> DataFrame:
         classify_warehouse(F.col("Invoice"), F.col("StockCode"), F.col("Quantity")).alias(
             "transaction_type"
         ),
+        *more,
     )
-    return staged.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE_STAGED_SCHEMA.fields])
+    return staged.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE_STAGED_SCHEMA.fields], *more)
 
 
 def product_key(stock_code) -> F.Column:
