@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.shingles import map_texts
 
-TRAINING_ROWS = 1_500  # labelled documents of each class that the tagger is fitted on, at most
+TRAINING_ROWS = 500  # labelled documents of each class that the tagger is fitted on, at most
 _WORD = re.compile(r"[^\W\d_]+")
 _WINDOW = 24  # words of a training sequence
 _REMEMBERED = 400_000
@@ -66,7 +66,7 @@ def _token_labels(texts: list[tuple[list[str], int]]) -> set[str]:
     return marked
 
 
-def fit_tagger(texts: list[tuple[str, int]], *, steps: int = 150) -> Tagger | None:
+def fit_tagger(texts: list[tuple[str, int]], *, steps: int = 100) -> Tagger | None:
     """Fit the chain on documents labelled 0 or 1; None if no word tells the classes apart.
 
     Words of toxic documents that carry a marking feature are labelled 1 and all others 0.
@@ -88,9 +88,9 @@ def fit_tagger(texts: list[tuple[str, int]], *, steps: int = 150) -> Tagger | No
                 part = words[max(i - 8, 0) :][:_WINDOW]
                 at = max(i - 8, 0) + _WINDOW
                 pad = _WINDOW - len(part)
-                rows.append([ids[w][:3] for w in part] + [[0] * 3] * pad)
-                labels.append([int(bool(y) and w in toxic_words) for w in part] + [0] * pad)
-    x, y = np.array(rows), np.array(labels)
+                rows.append(np.array([ids[w][:3] for w in part] + [[0] * 3] * pad, np.int32))
+                labels.append(np.array([bool(y) and w in toxic_words for w in part] + [False] * pad, np.int8))
+    x, y = np.stack(rows), np.stack(labels).astype(np.int32)
     theta = np.zeros(len(names) + 1 + 1 + 4)  # weights (0: none), bias, moves
     theta[-5] = -2.0
     squares = np.full(len(theta), 1e-6)
@@ -118,8 +118,7 @@ def _gradient(theta: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     marginal = ahead * behind
     marginal = marginal[..., 1] / marginal.sum(2)
     off = y - marginal
-    gradient = np.zeros_like(theta)
-    np.add.at(gradient, x, np.repeat(off[..., None], x.shape[2], 2))
+    gradient = np.bincount(x.ravel(), np.repeat(off.ravel(), x.shape[2]), len(theta))
     gradient[-5] = off.sum()
     pairs = ahead[:, :-1, :, None] * moves * (emit[:, 1:] * behind[:, 1:])[:, :, None, :]
     pairs /= pairs.sum((2, 3), keepdims=True)
