@@ -9,7 +9,7 @@ are compared on their full shingle sets.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
@@ -17,7 +17,7 @@ from ledgerlake.llm.shingles import map_texts, mix, shingle_hashes, word_hashes
 from ledgerlake.session import materialize
 
 BANDS, ROWS = 48, 6  # a pair at similarity 0.8 is missed once in two million
-HUBS = 2
+FEW = 8  # members of a bucket that are compared with each other
 _BLOCK = 1024
 
 
@@ -49,10 +49,10 @@ def near_duplicates(
     is one shingle; a text without words has none and is linked with nothing.
 
     Documents with equal sets are compared as one. The members of a band's bucket are compared
-    with its hub, the member that shares most buckets with others; this is repeated with the
-    next hubs for buckets that still hold several groups. Members left in different groups are
-    then compared with each other. So a large group takes few comparisons a member, and no link
-    is lost.
+    with its hub, the member that shares most buckets with others. Where several groups remain,
+    few members are compared with each other; many are dealt into smaller buckets by what they
+    have and the hub lacks, and these are treated in the same way. So a large group takes few
+    comparisons a member, and no link is lost.
     """
 
     def sketch(doc_id: int, text: bytes) -> dict:
@@ -97,19 +97,25 @@ def near_duplicates(
     )
     central = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
     waiting = buckets.join(central, "id").select("band", "id", "n", "weight", F.col("id").alias("g"))
-    links = None
-    for _ in range(HUBS):
-        waiting = materialize(waiting, "open-buckets")
-        hubs = waiting.groupBy("band").agg(F.max(F.struct("weight", "id", "g")).alias("hub"))
-        pairs = waiting.join(hubs, "band").where("g != hub.g").select(F.col("hub.id").alias("first"), "id")
-        found = _verified(pairs, sets, percent)
-        links = materialize(found if links is None else links.unionByName(found), "pairs")
+    links = documents.sparkSession.createDataFrame([], "first long, id long")
+    while not (waiting := materialize(waiting, "open-buckets")).isEmpty():
+        hubs = waiting.groupBy("band").agg(F.max(F.struct("weight", "id", "n")).alias("hub"))
+        members = waiting.join(hubs, "band").where("id != hub.id").withColumns(
+            {"hub_n": F.col("hub.n"), "hub": F.col("hub.id")}
+        )
+        met = materialize(_overlaps(members.select("hub", "id", "n", "hub_n").distinct(), sets), "overlaps")
+        close = met.where(_similar("n", "hub_n", "common", percent)).select(F.col("hub").alias("first"), "id")
+        links = materialize(links.unionByName(close), "pairs")
         groups = connected_components(links, "first", "id").withColumnRenamed("node", "id")
-        rest = waiting.join(hubs, "band").where("id != hub.id").drop("hub", "g").join(groups, "id", "left")
-        rest = rest.select("band", "id", "n", "weight", F.coalesce("component", "id").alias("g"))
-        mixed = rest.groupBy("band").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
-        waiting = rest.join(mixed.select("band"), "band", "left_semi")
-    links = links.unionByName(_verified(_open_pairs(materialize(waiting, "open-buckets"), percent), sets, percent))
+        members = members.join(groups, "id", "left").withColumn("g", F.coalesce("component", "id"))
+        members = materialize(_with_several_groups(members.drop("component")), "members")
+
+        crowd = members.where(F.col("members") > FEW).select("hub", "id", "weight", "g").distinct()
+        crowd = materialize(crowd.join(met, ["hub", "id"]), "crowd")
+        pairs = _open_pairs(members.where(F.col("members") <= FEW), percent)
+        pairs = pairs.unionByName(_pairs_within_hub(crowd, percent)).distinct()
+        links = materialize(links.unionByName(_verified(pairs, sets, percent)), "pairs")
+        waiting = _with_several_groups(_deal_by_difference(crowd, sets, percent)).drop("members")
     groups = connected_components(links, "first", "id").select(F.col("node").alias("id"), "component")
 
     members = sketches.join(classes, same, "left").join(groups, "id", "left")
@@ -119,6 +125,17 @@ def near_duplicates(
     )
 
 
+def _similar(n: str, m: str, common: str, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles with ``common`` shared ones are similar enough."""
+    return F.col(common) * 100 >= (F.col(n) + F.col(m) - F.col(common)) * percent
+
+
+def _with_several_groups(entries: DataFrame) -> DataFrame:
+    """The entries of buckets whose members are in different groups, with the number of members."""
+    sizes = entries.groupBy("band").agg(F.min("g").alias("low"), F.max("g").alias("high"), F.count("id").alias("members"))
+    return entries.join(sizes.where("low < high").select("band", "members"), "band")
+
+
 def _open_pairs(waiting: DataFrame, percent: int) -> DataFrame:
     """Pairs of a bucket that are in different groups and whose sizes allow the similarity."""
     other = waiting.select("band", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("g").alias("g2"))
@@ -127,6 +144,44 @@ def _open_pairs(waiting: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("id").alias("first"), F.col("id2").alias("id"))
 
 
+def _deal_by_difference(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets of members that share a shingle which their hub lacks.
+
+    A similar set holds ``percent`` of a member's shingles. Those that the hub can't account for
+    are among the others, so the first few of these, in one order for all, must meet.
+    """
+    own = sets.select(F.col("doc_id").alias("id"), "shingles")
+    hub = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("h"))
+    needed = F.greatest(F.lit(1), F.ceil(F.col("n") * percent / 100) - F.col("common"))
+    first = F.slice(F.array_except("shingles", "h"), F.lit(1), (F.col("n") - F.col("common") - needed + 1).cast("int"))
+    dealt = crowd.join(own, "id").join(hub, "hub").select("hub", "id", "n", "weight", "g", F.explode(first).alias("shingle"))
+    return dealt.select(F.xxhash64("hub", "shingle").alias("band"), "id", "n", "weight", "g")
+
+
+def _pairs_within_hub(crowd: DataFrame, percent: int) -> DataFrame:
+    """Pairs that can be similar though all they share is in their hub.
+
+    One of them is not similar to the hub itself, so the other must be smaller than the hub. That
+    leaves few sizes for it, and pairs are joined on those.
+    """
+    share = F.col("common") * (100 + percent)
+    least = F.ceil(F.col("n") * percent / 100)
+    most = F.least(F.col("hub_n") - 1, F.floor(share / percent) - F.col("n"))
+    apart = crowd.where(~_similar("n", "hub_n", "common", percent) & (least <= most))
+    apart = apart.withColumn("m", F.explode(F.sequence(least.cast("long"), most.cast("long"))))
+    other = crowd.select("hub", F.col("id").alias("id2"), F.col("n").alias("m"), F.col("g").alias("g2"), F.col("common").alias("common2"))
+    enough = F.col("common2") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    pairs = apart.join(other, ["hub", "m"]).where((F.col("g") != F.col("g2")) & enough)
+    return pairs.select(F.least("id", "id2").alias("first"), F.greatest("id", "id2").alias("id"))
+
+
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of a hub and a member with the number of shingles in ``common``."""
+    hub = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("h"))
+    own = sets.select(F.col("doc_id").alias("id"), "shingles")
+    return pairs.join(hub, "hub").join(own, "id").select(*pairs.columns, F.size(F.array_intersect("shingles", "h")).alias("common"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("first"), F.col("shingles").alias("s"))
