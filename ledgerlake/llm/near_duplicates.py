@@ -17,7 +17,7 @@ from ledgerlake.llm.shingles import map_texts, mix, shingle_hashes, word_hashes
 from ledgerlake.session import materialize
 
 BANDS, ROWS = 48, 6  # a pair at similarity 0.8 is missed once in two million
-FEW = 8  # members of a bucket that are compared with each other
+FEW = 48  # members of a bucket that are compared with each other
 _BLOCK = 1024
 
 
@@ -39,7 +39,7 @@ def signature(shingles: np.ndarray, length: int) -> np.ndarray:
 
 
 def near_duplicates(
-    documents: DataFrame, *, words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS
+    documents: DataFrame, *, words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS, few: int = FEW
 ) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of at
     least ``percent`` / 100, directly or through others.
@@ -50,7 +50,7 @@ def near_duplicates(
 
     Documents with equal sets are compared as one. The members of a band's bucket are compared
     with its hub, the member that shares most buckets with others. Where several groups remain,
-    few members are compared with each other; many are dealt into smaller buckets by what they
+    up to ``few`` members are compared with each other; more are dealt into smaller buckets by what they
     have and the hub lacks, and these are treated in the same way. So a large group takes few
     comparisons a member, and no link is lost.
     """
@@ -110,9 +110,9 @@ def near_duplicates(
         members = members.join(groups, "id", "left").withColumn("g", F.coalesce("component", "id"))
         members = materialize(_with_several_groups(members.drop("component")), "members")
 
-        crowd = members.where(F.col("members") > FEW).select("hub", "id", "weight", "g").distinct()
+        crowd = members.where(F.col("members") > few).select("hub", "id", "weight", "g").distinct()
         crowd = materialize(crowd.join(met, ["hub", "id"]), "crowd")
-        pairs = _open_pairs(members.where(F.col("members") <= FEW), percent)
+        pairs = _open_pairs(members.where(F.col("members") <= few), percent)
         pairs = pairs.unionByName(_pairs_within_hub(crowd, percent)).distinct()
         links = materialize(links.unionByName(_verified(pairs, sets, percent)), "pairs")
         waiting = _with_several_groups(_deal_by_difference(crowd, sets, percent)).drop("members")
