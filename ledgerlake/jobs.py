@@ -22,7 +22,7 @@ from ledgerlake.plans import reports as R
 from ledgerlake.plans import warehouse as W
 from ledgerlake.session import materialize, new_run_dir
 from ledgerlake.sources import workbook as WB
-from ledgerlake.sources.raw import raw_lines, read_workbook_cells, table_path
+from ledgerlake.sources.raw import raw_lines, read_workbook_cells, read_workbook_uploads, table_path
 from ledgerlake.streaming import lines as S
 
 
@@ -385,6 +385,12 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.ingest_workbooks(spark, workbook_cells(spark, data_dir), new_run_dir(spark, "ingest_workbooks"))
 
 
+def ingest_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the uploaded workbook files and land their lines; unreadable files are listed apart."""
+    files = read_workbook_uploads(spark, table_path(data_dir, "workbook_files")).repartition("workbook")
+    return B.ingest_workbook_files(spark, files, new_run_dir(spark, "ingest_workbook_files"))
+
+
 def land_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw lines as the named raw table; returns it read back."""
     return B.land_raw_table(spark, table_path(data_dir, "retail_raw"), new_run_dir(spark, "land_raw_table"))
@@ -536,6 +542,7 @@ PUBLISHED = (
     "check_workbook_headers",
     "check_non_empty",
     "ingest_workbooks",
+    "ingest_workbook_files",
     "land_raw_table",
     "warehouse_build",
     "etl_daily_reload",

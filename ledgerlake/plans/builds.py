@@ -23,10 +23,11 @@ from ledgerlake.plans import etl as E
 from ledgerlake.plans import quality as Q
 from ledgerlake.plans import warehouse as W
 from ledgerlake.schemas import RAW_SCHEMA
+from ledgerlake.session import discard, materialize
 from ledgerlake.sources.raw import read_raw
 from ledgerlake.sources.tables import TableSpec, TableStore, new_run_id, register_table
 from ledgerlake.sources.workbook import decode_rows
-from ledgerlake.sources.xlsx import read_workbook_files
+from ledgerlake.sources.xlsx import decode_files
 
 RAW_TABLE = "retail_raw"
 FACT_CLUSTER_KEYS = ("invoice_date", "transaction_type", "customer_key")
@@ -56,9 +57,19 @@ def ingest_workbooks(spark: SparkSession, cells: DataFrame, root: str, name: str
     return spark.table(name)
 
 
-def ingest_workbook_files(spark: SparkSession, folder: str, root: str, name: str = "workbook_raw") -> DataFrame:
-    """Read every ``.xlsx`` file under ``folder`` and land its lines as ``name``."""
-    return ingest_workbooks(spark, read_workbook_files(spark, folder), root, name)
+def ingest_workbook_files(spark: SparkSession, files: DataFrame, root: str, name: str = "workbook_file_raw") -> DataFrame:
+    """Decode ``.xlsx`` files, given as (path, bytes), and land their lines as ``name``.
+
+    The paths of files that can't be read are landed as ``<name>_unreadable``.
+    """
+    cells = materialize(decode_files(files), "workbook_cells")
+    store = TableStore(spark, root)
+    unreadable = cells.where(F.col("sheet").isNull()).select("workbook")
+    run, written = store.publish({name: decode_rows(cells), f"{name}_unreadable": unreadable})
+    for table, stored in written.items():
+        register_table(spark, table, store.table_path(run, table), stored.schema)
+    discard(cells)
+    return spark.table(name)
 
 
 # ---------------------------------------------------------------- warehouse build

@@ -33,6 +33,10 @@ WORKBOOK_CELLS_SCHEMA = T.StructType(
     ]
 )
 
+WORKBOOK_FILES_SCHEMA = T.StructType(
+    [T.StructField("workbook", T.StringType()), T.StructField("content", T.BinaryType())]
+)
+
 WORKBOOK_ROWS_SCHEMA = T.StructType(
     [
         T.StructField("Invoice", T.StringType()),

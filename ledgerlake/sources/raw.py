@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.schemas import RAW_SCHEMA, WORKBOOK_CELLS_SCHEMA, same_columns
+from ledgerlake.schemas import RAW_SCHEMA, WORKBOOK_CELLS_SCHEMA, WORKBOOK_FILES_SCHEMA, same_columns
 
 
 class SchemaMismatch(ValueError):
@@ -39,5 +39,10 @@ def read_workbook_cells(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, WORKBOOK_CELLS_SCHEMA)
 
 
+def read_workbook_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """Uploaded workbook files, one row with path and bytes per file."""
+    return read_declared(spark, path, WORKBOOK_FILES_SCHEMA)
+
+
 def raw_lines(spark: SparkSession, data_dir: str, name: str = "retail_raw") -> DataFrame:
     return read_raw(spark, table_path(data_dir, name))

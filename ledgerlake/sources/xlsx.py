@@ -1,21 +1,26 @@
 """Reading uploaded ``.xlsx`` workbooks as cells.
 
-Each workbook file is one row of Spark's ``binaryFile`` source; ``mapInPandas``
+Each workbook file is one row, from Spark's ``binaryFile`` source or a table; ``mapInPandas``
 opens it on an executor and streams the cells of every sheet out in batches, in the
 same layout as decoded workbook cells (workbook, sheet, row, column, kind, text,
 number). Turning cells into invoice lines is then an ordinary Spark job
 (``sources.workbook.decode_rows``), so only the file format itself is read in Python.
 
 Kinds: ``s`` text (shared, inline or formula strings), ``n`` number, ``d`` a number
-whose cell format is a date or time, ``e`` an error value. Booleans become numbers.
+whose cell format is a date or time, or an ISO date as its day number, ``e`` an error
+value. Booleans become numbers.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
+from string import ascii_letters
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -38,6 +43,12 @@ _DATE_CODES = re.compile(r"[dmyhs]", re.IGNORECASE)
 
 BATCH_CELLS = 100_000
 
+_EPOCH = dt.datetime(1899, 12, 30)
+
+# What reading a cut-off or foreign file raises: no archive, a missing part, broken data.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, ValueError, AttributeError, ET.ParseError,
+           NotImplementedError, RuntimeError, OSError)
+
 
 def _column_number(ref: str) -> int:
     n = 0
@@ -53,12 +64,18 @@ def _is_date_format(code: str) -> bool:
     return stripped.lower() != "general" and bool(_DATE_CODES.search(stripped))
 
 
+def _whole_text(item: ET.Element | None) -> str:
+    """The text of a string item in one or several runs, without its phonetic hints."""
+    parts = [] if item is None else [*item.findall("m:t", _NS), *item.findall("m:r/m:t", _NS)]
+    return "".join(t.text or "" for t in parts)
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
     out = []
     for si in ET.parse(zf.open("xl/sharedStrings.xml")).getroot().iter(_M + "si"):
-        out.append("".join(t.text or "" for t in si.iter(_M + "t")))
+        out.append(_whole_text(si))
     return out
 
 
@@ -92,28 +109,42 @@ def _sheets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
+def _date_cell(text: str) -> tuple[str, str | None, float | None]:
+    """An ISO date as days since the serial epoch; what isn't one is an error value."""
+    try:
+        day = dt.datetime.fromisoformat(text.strip()).replace(tzinfo=None)
+    except ValueError:
+        return "e", text, None
+    return "d", None, (day - _EPOCH) / dt.timedelta(days=1)
+
+
 def workbook_cells(path: str, content: bytes) -> Iterator[tuple]:
-    """Every non-empty cell of every sheet of one workbook."""
+    """Every non-empty cell of every sheet of one workbook.
+
+    Rows and cells without a reference follow the one before; empty ones count as well.
+    """
     zf = zipfile.ZipFile(io.BytesIO(content))
     strings = _shared_strings(zf)
     dates = _date_styles(zf)
     for sheet, part in _sheets(zf):
-        row_num = 0
-        for _, el in ET.iterparse(zf.open(part)):
+        row_num = col = 0
+        for event, el in ET.iterparse(zf.open(part), events=("start", "end")):
             if el.tag == _M + "row":
-                el.clear()
+                if event == "start":
+                    row_num, col = int(el.get("r", row_num + 1)), 0
+                else:
+                    el.clear()
                 continue
-            if el.tag != _M + "c":
+            if el.tag != _M + "c" or event == "start":
                 continue
             ref = el.get("r", "")
-            col = _column_number(ref) if ref else 0
-            row_num = int(ref[len(ref.rstrip("0123456789")):]) if ref else row_num
+            col = _column_number(ref) if ref else col + 1
+            row_num = int(ref.lstrip(ascii_letters)) if ref else row_num
             kind = el.get("t", "n")
             v = el.find("m:v", _NS)
             value = v.text if v is not None else None
             if kind == "inlineStr":
-                value = "".join(t.text or "" for t in el.iter(_M + "t"))
-                yield (path, sheet, row_num, col, "s", value, None)
+                yield (path, sheet, row_num, col, "s", _whole_text(el.find("m:is", _NS)), None)
             elif value is None:
                 pass
             elif kind == "s":
@@ -122,6 +153,8 @@ def workbook_cells(path: str, content: bytes) -> Iterator[tuple]:
                 yield (path, sheet, row_num, col, "s", value, None)
             elif kind == "e":
                 yield (path, sheet, row_num, col, "e", value, None)
+            elif kind == "d":
+                yield (path, sheet, row_num, col, *_date_cell(value))
             else:
                 style = int(el.get("s", "0"))
                 cell_kind = "d" if style in dates and kind == "n" else "n"
@@ -129,22 +162,39 @@ def workbook_cells(path: str, content: bytes) -> Iterator[tuple]:
             el.clear()
 
 
+def _readable(path: str, content: bytes) -> bool:
+    """Whether a file can be read to its end, so that a damaged one gives no cells at all."""
+    try:
+        for _ in workbook_cells(path, content):
+            pass
+    except _DAMAGE:
+        return False
+    return True
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in WORKBOOK_CELLS_SCHEMA.fields]
     for files in batches:
-        for path, content in zip(files["path"], files["content"]):
-            buffer = []
-            for cell in workbook_cells(path, bytes(content)):
-                buffer.append(cell)
-                if len(buffer) >= BATCH_CELLS:
-                    yield pd.DataFrame(buffer, columns=cols)
-                    buffer = []
-            if buffer:
+        for path, content in zip(files.iloc[:, 0], files.iloc[:, 1]):
+            content = bytes(content)
+            if not _readable(path, content):
+                yield pd.DataFrame([(path, *[None] * (len(cols) - 1))], columns=cols)
+                continue
+            cells = workbook_cells(path, content)
+            while buffer := list(islice(cells, BATCH_CELLS)):
                 yield pd.DataFrame(buffer, columns=cols)
 
 
+def decode_files(files: DataFrame) -> DataFrame:
+    """Cells of workbook files given as (path, bytes).
+
+    A file that can't be read gives one row that holds only its path.
+    """
+    return files.mapInPandas(_decode_batches, WORKBOOK_CELLS_SCHEMA)
+
+
 def read_workbook_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """Cells of every workbook under ``path`` (searched recursively), one task per file."""
+    """``decode_files`` for every workbook under ``path`` (searched recursively)."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
@@ -152,4 +202,4 @@ def read_workbook_files(spark: SparkSession, path: str, glob: str = "*.xlsx") ->
         .load(path)
         .select("path", "content")
     )
-    return files.mapInPandas(_decode_batches, WORKBOOK_CELLS_SCHEMA)
+    return decode_files(files)

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 import zipfile
 
+from ledgerlake.plans.builds import ingest_workbook_files
 from ledgerlake.sources.workbook import decode_rows
 from ledgerlake.sources.xlsx import read_workbook_files
 
@@ -48,3 +50,27 @@ def test_xlsx_to_lines(spark):
     assert (a["Invoice"], a["StockCode"], a["Description"], a["Quantity"], a["Price"]) == ("600123", "85123", "WHITE MUG ", 6, 2.55)
     assert a["InvoiceDate"] == dt.datetime(2009, 12, 1, 8, 30) and a["Customer_ID"] == 17850.0
     assert (b["Invoice"], b["Description"], b["Price"], b["source_row"]) == ("C600124", "note", None, 4)
+
+
+def test_files_without_references_with_iso_dates_and_cut_off(spark):
+    """The same made-up line in two styles, and a file cut off on purpose."""
+    folder = tempfile.mkdtemp(prefix="ledgerlake-xlsx-")
+    path = os.path.join(folder, "orders.xlsx")
+    write_workbook(path)
+    with zipfile.ZipFile(path) as z:
+        parts = {n: z.read(n).decode() for n in z.namelist()}
+    sheet = parts["xl/worksheets/sheet1.xml"].replace('<row r="4">', "<row/><row>")
+    sheet = sheet.replace('<c r="C4" t="inlineStr"><is><t>note</t></is></c>', "")
+    sheet = sheet.replace('<c r="D4">', "<c/><c/><c>").replace('<c r="F4" t="e">', '<c/><c t="e">')
+    sheet = sheet.replace('s="1"><v>40148.354166666664', 't="d"><v>2009-12-01T08:30:00')
+    parts["xl/worksheets/sheet1.xml"] = re.sub(r' r="[A-Z]*\d+"', "", sheet)
+    plain = os.path.join(folder, "plain.xlsx")
+    with zipfile.ZipFile(plain, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    whole, other = (open(p, "rb").read() for p in (path, plain))
+    files = spark.createDataFrame([("a", whole), ("b", other), ("cut", whole[:900])], "workbook string, content binary")
+    lines = ingest_workbook_files(spark, files, os.path.join(folder, "out"), "files_test").collect()
+    a, b = ({r["source_row"]: r.asDict() | {"source_file": "", "Description": ""} for r in lines if r["source_file"] == f} for f in "ab")
+    assert a == b and sorted(a) == [2, 4] and a[2]["InvoiceDate"] == dt.datetime(2009, 12, 1, 8, 30)
+    assert [r["workbook"] for r in spark.table("files_test_unreadable").collect()] == ["cut"]
