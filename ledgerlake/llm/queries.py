@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontamination import find_leaks
+from ledgerlake.llm.exact_duplicates import exact_duplicates
 from ledgerlake.llm.exact_repeats import remove_repeats
 from ledgerlake.llm.fuzzy_passages import shared_passages
 from ledgerlake.llm.near_duplicates import near_duplicates
@@ -88,3 +89,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     path = os.path.join(os.environ[TOKENIZER_DIR], "word_bpe_49k.json")
     return pack_documents(_table(spark, folder, "documents"), path)
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text in any case of A-Z; the newest one stays."""
+    return exact_duplicates(_table(spark, folder, "documents"), keep="largest")
