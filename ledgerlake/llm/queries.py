@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontamination import find_leaks
-from ledgerlake.llm.exact_duplicates import exact_duplicates
+from ledgerlake.llm.exact_duplicates import exact_duplicates, normalised
 from ledgerlake.llm.exact_repeats import remove_repeats
 from ledgerlake.llm.fuzzy_passages import shared_passages
+from ledgerlake.llm.merkle_manifest import fold_proof, merkle_manifest, proof_digest, row_digest
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import pack_documents
 from ledgerlake.llm.secrets import find_secrets
@@ -94,3 +95,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with the same text in any case of A-Z; the newest one stays."""
     return exact_duplicates(_table(spark, folder, "documents"), keep="largest")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest tree over all documents, by language, and whether each document's proof holds.
+
+    To show that the proofs notice changes, a third of the documents are checked with the
+    capital letters of their text in lower case; those that have any must fail.
+    """
+    documents = _table(spark, folder, "documents")
+    columns = ("doc_id", "source", "lang", "n_chars")
+    changed = F.when(F.col("text").isNotNull(), normalised("text"))
+    leaves = documents.select(
+        "lang", "doc_id", row_digest(*columns, "text").alias("leaf"),
+        F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, row_digest(*columns, changed)).alias("changed"),
+    )
+    proved = merkle_manifest(leaves, "leaf", group="lang", order="doc_id", keep=("changed",))
+    folded = proved.withColumn("folded_root", fold_proof(F.coalesce("changed", "leaf"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
