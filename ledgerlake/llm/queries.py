@@ -14,6 +14,7 @@ from ledgerlake.llm.fuzzy_passages import shared_passages
 from ledgerlake.llm.merkle_manifest import fold_proof, merkle_manifest, proof_digest, row_digest
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import pack_documents
+from ledgerlake.llm.phrases import collocations, frequent_phrases
 from ledgerlake.llm.secrets import find_secrets
 from ledgerlake.llm.token_counts import token_counts
 from ledgerlake.llm.toxicity import score_toxicity
@@ -116,3 +117,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of each language that occur 100 times or more."""
+    return collocations(frequent_phrases(_table(spark, folder, "documents"), least=100, longest=5), first=2000)
