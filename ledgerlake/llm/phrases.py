@@ -21,7 +21,7 @@ from ledgerlake.llm.shingles import mix, word_hashes
 from ledgerlake.session import discard, materialize
 
 SHARDS = 4
-BITS = 26  # the bit table has 2 ** BITS places, 8 MB; more than a tenth as many phrases need more
+BITS = 24  # the bit table has 2 ** BITS places, 2 MB; beyond a tenth as many phrases, more bits save work
 _ROW_BITS = 15  # of a row of Spark's distributed bitmaps
 _SLICE = 2_000_000  # bytes hashed at a time
 _HELD = 3_000_000  # hashes counted at a time
@@ -154,17 +154,18 @@ def frequent_phrases(
     ).where(F.length("text") > 0)
     parts = [materialize(texts.where(F.col("shard") == s).drop("shard"), "shard") for s in range(shards)]
 
-    tables = [np.zeros(2**bits // 8, np.uint8)]
+    sent = spark.sparkContext.broadcast
+    tables = [sent(np.zeros(2**bits // 8, np.uint8))]  # of the steps of a cycle and the next one
     waiting = None
     step = 0
-    while step < shards or not np.array_equal(tables[-1], tables[-1 - shards]):
-        now = spark.sparkContext.broadcast(tables[-1])
-        before = spark.sparkContext.broadcast(tables[-1 - shards]) if step >= shards else None
-        counter = _Counter(longest, now, before, words=step < shards)
+    while step < shards or not np.array_equal(tables[-1].value, tables[0].value):
+        counter = _Counter(longest, tables[-1], tables[0] if step >= shards else None, words=step < shards)
         counted = parts[step % shards].mapInArrow(counter, "key long, n long").withColumn("since", F.lit(step))
         counted = counted if waiting is None else counted.unionByName(waiting)
         counts = materialize(counted.groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since")), "phrase-counts")
-        tables.append(tables[-1] | _bit_table(counts.where(F.col("n") >= least), bits))
+        tables.append(sent(tables[-1].value | _bit_table(counts.where(F.col("n") >= least), bits)))
+        if len(tables) > shards + 1:
+            tables.pop(0).destroy()
         if waiting is not None:
             discard(last)
         last, waiting = counts, counts.where((F.col("n") < least) & (F.col("since") > step + 1 - shards))
@@ -174,11 +175,13 @@ def frequent_phrases(
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
-    namer = _Namer(longest, spark.sparkContext.broadcast(tables[-1]))
+    namer = _Namer(longest, tables[-1])
     named = every.mapInArrow(namer, "lang string, size int, phrase string, n long")
     named = named.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     named = materialize(named.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
     discard(*parts)
+    for table in tables:
+        table.destroy()
     return named
 
 
