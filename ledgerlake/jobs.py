@@ -15,12 +15,13 @@ from ledgerlake.operators import checks as C
 from ledgerlake.operators import dedup as D
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import builds as B
+from ledgerlake.plans import deliveries as DL
 from ledgerlake.plans import etl as E
 from ledgerlake.plans import purchases as P
 from ledgerlake.plans import quality as Q
 from ledgerlake.plans import reports as R
 from ledgerlake.plans import warehouse as W
-from ledgerlake.session import materialize, new_run_dir
+from ledgerlake.session import materialize, new_run_dir, table_dir
 from ledgerlake.sources import workbook as WB
 from ledgerlake.sources.raw import raw_lines, read_workbook_cells, read_workbook_uploads, table_path
 from ledgerlake.streaming import lines as S
@@ -382,59 +383,59 @@ def check_workbook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the uploaded workbooks' cells and land them as a named raw table."""
-    return B.ingest_workbooks(spark, workbook_cells(spark, data_dir), new_run_dir(spark, "ingest_workbooks"))
+    return B.ingest_workbooks(spark, workbook_cells(spark, data_dir), table_dir(spark, "ingest_workbooks"))
 
 
 def ingest_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the uploaded workbook files and land their lines; unreadable files are listed apart."""
     files = read_workbook_uploads(spark, table_path(data_dir, "workbook_files")).repartition("workbook")
-    return B.ingest_workbook_files(spark, files, new_run_dir(spark, "ingest_workbook_files"))
+    return B.ingest_workbook_files(spark, files, table_dir(spark, "ingest_workbook_files"))
 
 
 def land_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw lines as the named raw table; returns it read back."""
-    return B.land_raw_table(spark, table_path(data_dir, "retail_raw"), new_run_dir(spark, "land_raw_table"))
+    return B.land_raw_table(spark, table_path(data_dir, "retail_raw"), table_dir(spark, "land_raw_table"))
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Land the raw table, then build and test the warehouse; returns the stored fact.
     With ``strict`` a failing data test fails the run after the tables are stored."""
-    root = new_run_dir(spark, "warehouse_build")
+    root = table_dir(spark, "warehouse_build")
     B.land_raw_table(spark, table_path(data_dir, "retail_raw"), root)
     return B.warehouse_build(spark, root, strict=strict).fact
 
 
 def etl_daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the ETL star from the raw lines; returns the loaded fact."""
-    return B.etl_daily_reload(spark, raw_lines(spark, data_dir), new_run_dir(spark, "etl_daily_reload")).fact
+    return B.etl_daily_reload(spark, raw_lines(spark, data_dir), table_dir(spark, "etl_daily_reload")).fact
 
 
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ETL star and fail when the loaded fact is empty; returns its count."""
-    reload = B.etl_daily_reload(spark, raw_lines(spark, data_dir), new_run_dir(spark, "check_non_empty"))
+    reload = B.etl_daily_reload(spark, raw_lines(spark, data_dir), table_dir(spark, "check_non_empty"))
     return C.require_rows(reload.fact, "fact")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the four ETL star tables in one switch; returns their row counts."""
-    return B.full_refresh(spark, raw_lines(spark, data_dir), new_run_dir(spark, "full_refresh"))
+    return B.full_refresh(spark, raw_lines(spark, data_dir), table_dir(spark, "full_refresh"))
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the warehouse fact partitioned by invoice day; returns it read back."""
-    return B.write_partitioned(spark, warehouse_fact(spark, data_dir), new_run_dir(spark, "write_partitioned"))
+    return B.write_partitioned(spark, warehouse_fact(spark, data_dir), table_dir(spark, "write_partitioned"))
 
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the warehouse fact clustered by date, type and customer; returns it read back."""
-    return B.write_clustered(spark, warehouse_fact(spark, data_dir), new_run_dir(spark, "write_clustered"))
+    return B.write_clustered(spark, warehouse_fact(spark, data_dir), table_dir(spark, "write_clustered"))
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four published reports as CSV files; returns their row counts."""
     staged = warehouse_staged(spark, data_dir)
     return B.export_reports(
-        spark, W.fact_sales_warehouse(staged), W.dim_product_warehouse(staged), new_run_dir(spark, "export_reports")
+        spark, W.fact_sales_warehouse(staged), W.dim_product_warehouse(staged), table_dir(spark, "export_reports")
     )
 
 
@@ -445,6 +446,14 @@ def reload_with_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.fold_delivery(spark, root, "retail_new_lines", raw_lines(spark, data_dir, "retail_new_lines"))
 
 
+def apply_delivery_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the warehouse of the raw lines, bring it up to date with the later delivery, and
+    return its wide sales mart."""
+    root = new_run_dir(spark, "apply_delivery_to_warehouse")
+    DL.apply_delivery(spark, root, "retail_raw", raw_lines(spark, data_dir))
+    return DL.apply_delivery(spark, root, "retail_new_lines", raw_lines(spark, data_dir, "retail_new_lines"))["mart_sales_wide"]
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -454,6 +463,13 @@ def stream_stage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_stage_lines(spark, S.file_glob(table_path(data_dir, "retail_raw")), f"{root}/staged", f"{root}/checkpoint")
 
 
+def stream_stage_lines_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw lines as a stream into a table partitioned by invoice month; returns the table."""
+    root = new_run_dir(spark, "stream_stage_lines_partitioned")
+    source = S.file_glob(table_path(data_dir, "retail_raw"))
+    return S.stream_stage_lines_partitioned(spark, source, f"{root}/staged", f"{root}/checkpoint")
+
+
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly SALE revenue kept up to date from a stream of lines."""
     root = new_run_dir(spark, "stream_monthly_revenue")
@@ -551,7 +567,9 @@ PUBLISHED = (
     "write_clustered",
     "export_reports",
     "reload_with_new_lines",
+    "apply_delivery_to_warehouse",
     "stream_stage_lines",
+    "stream_stage_lines_partitioned",
     "stream_monthly_revenue",
     "stream_new_line_dedup",
     "stream_cohort_retention",

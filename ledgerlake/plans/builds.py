@@ -1,8 +1,8 @@
 """Build jobs that store their results: landing, the warehouse build, the ETL reload,
 fact layouts, report exports and folding in later deliveries.
 
-Every job writes through a ``TableStore`` (new run folder, marker last), so reruns
-never merge with or destroy earlier output, and each step reads its input back from
+Every job writes through a ``TableStore`` (new run folder, commit last), so a rerun
+replaces the tables of the run before in one step, and each step reads its input back from
 Parquet rather than recomputing a long lineage.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from ledgerlake.plans import warehouse as W
 from ledgerlake.schemas import RAW_SCHEMA
 from ledgerlake.session import discard, materialize
 from ledgerlake.sources.raw import read_raw
-from ledgerlake.sources.tables import TableSpec, TableStore, new_run_id, register_table
+from ledgerlake.sources.tables import TableSpec, TableStore, new_run_id, published, read_if_exists
 from ledgerlake.sources.workbook import decode_rows
 from ledgerlake.sources.xlsx import decode_files
 
@@ -43,18 +42,18 @@ def land_raw_table(spark: SparkSession, source_path: str, root: str, name: str =
     A file whose columns or types differ is rejected before anything is written.
     """
     raw = read_raw(spark, source_path)
-    store = TableStore(spark, root)
-    run, written = store.publish({name: raw})
-    register_table(spark, name, store.table_path(run, name), written[name].schema)
-    return spark.table(name)
+    store = TableStore(spark, f"{root.rstrip('/')}/landed")  # apart from what is built from it
+    store.publish({name: raw})
+    store.register([name])
+    return published(spark, name)
 
 
 def ingest_workbooks(spark: SparkSession, cells: DataFrame, root: str, name: str = "workbook_raw") -> DataFrame:
     """Decode every sheet of every workbook into raw lines and land them as ``name``."""
     store = TableStore(spark, root)
-    run, written = store.publish({name: decode_rows(cells)})
-    register_table(spark, name, store.table_path(run, name), written[name].schema)
-    return spark.table(name)
+    store.publish({name: decode_rows(cells)})
+    store.register([name])
+    return published(spark, name)
 
 
 def ingest_workbook_files(spark: SparkSession, files: DataFrame, root: str, name: str = "workbook_file_raw") -> DataFrame:
@@ -65,11 +64,10 @@ def ingest_workbook_files(spark: SparkSession, files: DataFrame, root: str, name
     cells = materialize(decode_files(files), "workbook_cells")
     store = TableStore(spark, root)
     unreadable = cells.where(F.col("sheet").isNull()).select("workbook")
-    run, written = store.publish({name: decode_rows(cells), f"{name}_unreadable": unreadable})
-    for table, stored in written.items():
-        register_table(spark, table, store.table_path(run, table), stored.schema)
+    store.publish({name: decode_rows(cells), f"{name}_unreadable": unreadable})
+    store.register([name, f"{name}_unreadable"])
     discard(cells)
-    return spark.table(name)
+    return published(spark, name)
 
 
 # ---------------------------------------------------------------- warehouse build
@@ -95,7 +93,7 @@ def warehouse_build(
     """Staging view, three dimensions, the clustered fact and four marts, then the 24
     declared tests. The tables are kept when a test fails; with ``strict`` the build
     then raises ``DataTestFailure`` after storing the report."""
-    raw = spark.table(raw_table)
+    raw = published(spark, raw_table)
     staged = W.stage_warehouse(raw)
     staged.createOrReplaceTempView("stage_warehouse")
     staged = spark.table("stage_warehouse")
@@ -131,7 +129,7 @@ def warehouse_build(
     )
     stored["data_tests"] = store.write(run, "data_tests", Q.quality_report(tables))
     store.commit(run, list(stored))
-    store.register(list(stored), run, schemas={n: df.schema for n, df in stored.items()})
+    store.register(list(stored))
     report = stored["data_tests"]
     if strict:
         Q.enforce(report)
@@ -168,21 +166,17 @@ def etl_daily_reload(spark: SparkSession, raw: DataFrame, root: str) -> EtlReloa
     require_rows(loaded, "fact")
     store.commit(run, [*dims, "fact_sales"])
     tables = {**dims, "fact_sales": loaded}
-    store.register(list(STAR_TABLES), run, prefix="etl_", schemas={n: df.schema for n, df in tables.items()})
+    store.register(list(STAR_TABLES), prefix="etl_")
     return EtlReload(fact=loaded, tables=tables, run_id=run)
 
 
 def full_refresh(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Replace the four star tables with a fresh build in one switch and report
-    their row counts afterwards."""
-    reload = etl_daily_reload(spark, raw, root)
-    store = TableStore(spark, root)
-    current = store.current_run()
-    if current != reload.run_id:
-        raise RuntimeError(f"another load became current under {root} during the refresh")
+    the row counts of the new ones. Readers of the four catalog names follow the switch."""
+    loaded = etl_daily_reload(spark, raw, root).tables
     counts = None
     for name in STAR_TABLES:
-        one = store.read(name, current).agg(F.count(F.lit(1)).alias("rows")).select(
+        one = loaded[name].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )
         counts = one if counts is None else counts.unionByName(one)
@@ -197,7 +191,8 @@ def write_partitioned(spark: SparkSession, fact: DataFrame, root: str, name: str
     days) as a new version of the table, and return it read back."""
     spec = TableSpec(partition_by=("invoice_date",), spread_by=("invoice_no", "product_key"))
     store = TableStore(spark, root, specs={name: spec})
-    run, written = store.publish({name: fact})
+    run, _ = store.publish({name: fact})
+    store.register([name])
     return store.read(name, run, schema=fact.schema).select(*fact.columns)
 
 
@@ -205,7 +200,8 @@ def write_clustered(spark: SparkSession, fact: DataFrame, root: str, name: str =
     """Store the fact range-partitioned and sorted by invoice_date, transaction_type
     and customer_key, as a new version of the table, and return it read back."""
     store = TableStore(spark, root, specs={name: TableSpec(cluster_by=FACT_CLUSTER_KEYS)})
-    run, written = store.publish({name: fact})
+    run, _ = store.publish({name: fact})
+    store.register([name])
     return store.read(name, run)
 
 
@@ -234,6 +230,14 @@ def _csv_field(df: DataFrame, name: str) -> F.Column:
     return F.coalesce(text, F.lit("")).alias(name)
 
 
+def _rename_part(spark: SparkSession, folder: str, name: str) -> None:
+    """Give the one part file that was just written to ``folder`` a name of its own."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    (part,) = [f.getPath() for f in files.listStatus(path) if f.getPath().getName().startswith("part-")]
+    files.rename(part, spark._jvm.org.apache.hadoop.fs.Path(path, name))
+
+
 def report_frames(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> dict[str, tuple[DataFrame, list]]:
     """The four published reports with their CSV column names and sort order."""
     mom = A.mom_growth(fact).withColumnRenamed("prev_month_revenue", "revenue_bulan_lalu")
@@ -280,6 +284,7 @@ def export_reports(spark: SparkSession, fact: DataFrame, dim_product: DataFrame,
             .write.mode("errorifexists")
             .text(path)
         )
+        _rename_part(spark, path, f"{report}.csv")
         back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
         one = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(report).alias("report"), "rows")
         counts = one if counts is None else counts.unionByName(one)
@@ -330,9 +335,8 @@ def fold_delivery(
 
 def applied_deliveries(spark: SparkSession, root: str) -> list:
     """The latest applied version of each delivery (a short list, one row per delivery)."""
-    try:
-        rec = spark.read.parquet(f"{root.rstrip('/')}/deliveries/*")
-    except AnalysisException:
+    rec = read_if_exists(spark, f"{root.rstrip('/')}/deliveries/*")
+    if rec is None:
         return []
     latest = rec.groupBy("delivery_id").agg(F.max("version").alias("version"))
     return latest.collect()

@@ -41,26 +41,29 @@ def materialize(df: DataFrame, label: str = "frame") -> DataFrame:
     This cuts the lineage like ``checkpoint()`` (a lost executor re-reads the files
     instead of recomputing the plan) but stores columnar, compressed files, which is
     several times faster to write and read than a checkpointed RDD. The folder is
-    deleted when the session's JVM ends. Spark deletes the shuffle files of a finished
-    step once the step's objects are collected, so both collectors run here; a job of many
-    steps then needs the disk of its largest step, not of all.
+    deleted when the session's JVM ends, or by ``discard``.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    gc.collect()
-    spark._jvm.System.gc()
     stored = spark.read.schema(df.schema).parquet(path)
     stored.stored_at = folder
     return stored
 
 
 def discard(*stored: DataFrame) -> None:
-    """Delete the files of frames from ``materialize`` that nothing will read again."""
+    """Delete the files of frames from ``materialize`` that nothing will read again.
+
+    Spark deletes the shuffle files of a finished step once the step's objects are collected, so
+    both collectors run here; a job of many steps then needs the disk of its largest step.
+    """
     for df in stored:
         df.stored_at.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(df.stored_at, True)
+    gc.collect()
+    if stored:
+        stored[0].sparkSession._jvm.System.gc()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -68,6 +71,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/runs/{job}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, job: str) -> str:
+    """The folder of the tables that each run of a job replaces, the same for every session
+    with the same ``spark.checkpoint.dir``."""
+    return f"{(spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)).rstrip('/')}/tables/{job}"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledgerlake") -> SparkSession:
     """A single-machine session with adaptive execution and no web UI."""
     return (

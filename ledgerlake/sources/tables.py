@@ -1,14 +1,14 @@
-"""Published tables with all-or-nothing switching.
+"""Published tables that switch together.
 
-A ``TableStore`` keeps every publication in its own run folder and never rewrites or
+A ``TableStore`` keeps every publication in folders of its own and never rewrites or
 deletes earlier ones:
 
-    <root>/runs/<run_id>/<table>/      Parquet files of one table
-    <root>/runs/<run_id>/_committed/   one-row marker, written last
+    <root>/<table>/run_id=<run_id>/    Parquet files of one table
+    <root>/commits/<run_id>/           one row, written last
 
-A run becomes current only when its marker exists, so readers resolving names
-through the store see either every table of the old run or every table of the new
-one; a run that fails before its marker leaves the previous tables current.
+The newest commit is the one pointer that all tables follow: the catalog names are views
+that look it up when they are read. So a query sees either every table of the old run or
+every table of the new one, and a run that fails before its commit changes nothing.
 Run ids sort by creation time. Retention of old runs is left to the operator.
 """
 
@@ -23,7 +23,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_MARKER = "_committed"
+from ledgerlake.session import shared_dir
+
+COMMITS = "commits"
+DATABASE = "ledgerlake"  # of the catalog names, so that no table of the caller's is replaced
 
 
 def new_run_id() -> str:
@@ -48,11 +51,12 @@ class TableStore:
     root: str
     specs: dict[str, TableSpec] = field(default_factory=dict)
 
-    def run_path(self, run_id: str) -> str:
-        return f"{self.root.rstrip('/')}/runs/{run_id}"
-
     def table_path(self, run_id: str, name: str) -> str:
-        return f"{self.run_path(run_id)}/{name}"
+        return f"{self.root.rstrip('/')}/{name}/run_id={run_id}"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root.rstrip('/')}/{COMMITS}"
 
     # ------------------------------------------------------------ writing
 
@@ -80,11 +84,11 @@ class TableStore:
         return reader.parquet(path)
 
     def commit(self, run_id: str, tables: Sequence[str]) -> None:
-        """Write the marker that makes ``run_id`` current."""
+        """Make ``run_id`` current, for all its tables at once."""
         marker = self.spark.createDataFrame(
             [(run_id, ",".join(tables), time.time())], "run_id string, tables string, committed_at double"
         )
-        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.run_path(run_id)}/{COMMIT_MARKER}")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/{run_id}")
 
     def publish(
         self,
@@ -110,14 +114,14 @@ class TableStore:
 
     # ------------------------------------------------------------ reading
 
+    def commits(self) -> DataFrame | None:
+        """One row for each committed run, or None before the first commit."""
+        return read_if_exists(self.spark, f"{self.commits_path}/*")
+
     def current_run(self) -> str | None:
         """The newest committed run id, or None before the first commit."""
-        try:
-            markers = self.spark.read.parquet(f"{self.root.rstrip('/')}/runs/*/{COMMIT_MARKER}")
-        except AnalysisException:
-            return None
-        row = markers.agg(F.max("run_id").alias("run_id")).first()
-        return row["run_id"] if row else None
+        commits = self.commits()
+        return None if commits is None else commits.agg(F.max("run_id")).first()[0]
 
     def read(self, name: str, run_id: str | None = None, schema=None) -> DataFrame:
         run = run_id or self.current_run()
@@ -129,40 +133,34 @@ class TableStore:
             reader = reader.option("basePath", path)
         return reader.parquet(path)
 
-    def register(
-        self,
-        names: Sequence[str],
-        run_id: str | None = None,
-        prefix: str = "",
-        schemas: dict | None = None,
-    ) -> None:
-        """Point session catalog names at the tables of a committed run. Known schemas
-        are passed on, so the catalog does not read the files to infer them."""
-        run = run_id or self.current_run()
+    def register(self, names: Sequence[str], prefix: str = "") -> None:
+        """Give tables catalog names that always show the newest committed run."""
         for name in names:
-            schema = (schemas or {}).get(name)
-            partitioned = bool(self.specs.get(name, TableSpec()).partition_by)
-            register_table(self.spark, prefix + name, self.table_path(run, name), schema, partitioned)
-
-
-def register_table(spark: SparkSession, name: str, path: str, schema=None, partitioned: bool = False) -> None:
-    """(Re)create an external Parquet table ``name`` over ``path``; data is not touched.
-
-    An existing external table or view of that name is replaced (dropping it removes
-    only the catalog entry); a managed table is refused, since dropping it would delete
-    data this job did not write.
-    """
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind == "MANAGED":
-            raise ValueError(f"{name} is a managed table; refusing to replace it")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if schema is not None and not partitioned:
-        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-        return
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partitioned:
-        try:
-            spark.catalog.recoverPartitions(name)
-        except AnalysisException:
-            pass
+            columns = self.read(name).columns
+            newest = f"SELECT max(run_id) FROM parquet.`{self.commits_path}/*`"
+            define_view(
+                self.spark,
+                prefix + name,
+                f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM parquet.`{self.root.rstrip('/')}/{name}` WHERE run_id = ({newest})",
+            )
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files under ``path``, or None if there is no such path."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """(Re)define a view in this library's database."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION '{shared_dir(spark)}/catalog'")
+    spark.sql(f"CREATE OR REPLACE VIEW {DATABASE}.`{name}` AS {query}")
+
+
+def published(spark: SparkSession, name: str) -> DataFrame:
+    """The current rows of a registered table."""
+    return spark.table(f"{DATABASE}.`{name}`")

@@ -16,7 +16,7 @@ from ledgerlake.plans import builds as B
 from ledgerlake.plans import etl as E
 from ledgerlake.plans import warehouse as W
 from ledgerlake.sources.raw import SchemaMismatch, raw_lines, table_path
-from ledgerlake.sources.tables import TableStore
+from ledgerlake.sources.tables import TableSpec, TableStore, published
 
 
 def fresh_dir():
@@ -40,6 +40,35 @@ def test_failed_reload_keeps_previous_star(spark, sf001):
     assert sorted(keys) == list(range(1, len(keys) + 1))
 
 
+def test_names_follow_one_commit_together(spark):
+    """Readers see the old tables until the commit, then the new ones, without new names."""
+    store = TableStore(spark, fresh_dir(), specs={"pairs_b": TableSpec(partition_by=("day",))})
+    old, new = (spark.createDataFrame([(v, "2010-01-01")], "v int, day string").withColumn("day", F.col("day").cast("date")) for v in (1, 2))
+    store.publish({"pairs_a": old, "pairs_b": old})
+    store.register(["pairs_a", "pairs_b"])
+
+    def seen():
+        joined = published(spark, "pairs_a").join(published(spark, "pairs_b").withColumnRenamed("v", "w"), "day")
+        return [(r.v, r.w) for r in joined.collect()]
+
+    assert seen() == [(1, 1)]
+    store.write("9-next", "pairs_a", new)
+    assert seen() == [(1, 1)]
+    store.write("9-next", "pairs_b", new)
+    assert seen() == [(1, 1)]
+    store.commit("9-next", ["pairs_a", "pairs_b"])
+    assert seen() == [(2, 2)]
+
+
+def test_second_write_replaces_the_first(spark, sf001):
+    fact = W.fact_sales_warehouse(W.stage_warehouse(raw_lines(spark, sf001)))
+    for write, name in ((B.write_partitioned, "fct_sales_by_day"), (B.write_clustered, "fct_sales_clustered")):
+        root = fresh_dir()
+        write(spark, fact, root)
+        write(spark, fact.limit(7), root)
+        assert published(spark, name).count() == 7
+
+
 def test_land_rejects_other_schema(spark, sf001):
     with pytest.raises(SchemaMismatch):
         B.land_raw_table(spark, table_path(sf001, "workbook_cells"), fresh_dir())
@@ -74,9 +103,9 @@ def test_exports_have_header_and_quoted_text(spark, sf001):
     counts = {r["report"]: r["rows"] for r in B.export_reports(spark, W.fact_sales_warehouse(staged), W.dim_product_warehouse(staged), root).collect()}
     assert counts["top_products"] == 10 and counts["rfm_segmentation"] <= 6
     run = TableStore(spark, root).current_run()
-    folder = os.path.join(root, "runs", run, "top_products")
-    files = [f for f in os.listdir(folder) if f.startswith("part-")]
-    assert len(files) == 1
+    folder = os.path.join(root, "top_products", f"run_id={run}")
+    files = [f for f in os.listdir(folder) if not f.startswith((".", "_"))]
+    assert files == ["top_products.csv"]
     lines = open(os.path.join(folder, files[0])).read().splitlines()
     assert lines[0] == "stock_code,description,total_revenue,total_qty"
     assert lines[1].startswith('"') and len(lines) == 11
@@ -106,7 +135,7 @@ def test_warehouse_build_rerun_reproduces_tables(spark, sf001):
     for name in ("fact_sales_warehouse", "dim_product_warehouse", "dim_customer_warehouse", "mom_growth",
                  "rfm_segments", "cohort_retention", "mart_sales_wide", "data_tests"):
         assert Counter(first.tables[name].collect()) == Counter(second.tables[name].collect()), name
-    assert spark.table("fact_sales_warehouse").count() == first.fact.count()
+    assert published(spark, "fact_sales_warehouse").count() == first.fact.count()
     assert spark.table("stage_warehouse").count() == first.fact.count()
 
 

@@ -7,6 +7,7 @@ import tempfile
 import zipfile
 
 from ledgerlake.plans.builds import ingest_workbook_files
+from ledgerlake.sources.tables import published
 from ledgerlake.sources.workbook import decode_rows
 from ledgerlake.sources.xlsx import read_workbook_files
 
@@ -73,4 +74,4 @@ def test_files_without_references_with_iso_dates_and_cut_off(spark):
     lines = ingest_workbook_files(spark, files, os.path.join(folder, "out"), "files_test").collect()
     a, b = ({r["source_row"]: r.asDict() | {"source_file": "", "Description": ""} for r in lines if r["source_file"] == f} for f in "ab")
     assert a == b and sorted(a) == [2, 4] and a[2]["InvoiceDate"] == dt.datetime(2009, 12, 1, 8, 30)
-    assert [r["workbook"] for r in spark.table("files_test_unreadable").collect()] == ["cut"]
+    assert [r["workbook"] for r in published(spark, "files_test_unreadable").collect()] == ["cut"]
