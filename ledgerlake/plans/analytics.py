@@ -22,7 +22,7 @@ from ledgerlake.constants import (
 )
 from ledgerlake.functions.dates import month_index, year_month
 from ledgerlake.functions.money import rounded_ratio
-from ledgerlake.operators.ranking import ntile_by
+from ledgerlake.operators.ranking import sequential_index, tile_of_rank
 from ledgerlake.schemas import SUM_MONEY
 
 # RFM segment rules, first match wins; a score triple matching none is 'Others'.
@@ -142,12 +142,26 @@ def segment_of(r: Column, f: Column, m: Column) -> Column:
 
 
 def score_rfm(metrics: DataFrame, key: str = "customer_key", tiles: int = RFM_TILES) -> DataFrame:
-    """Add r_score, f_score, m_score (quintiles, ties broken by the key) and segment."""
-    k = F.col(key).asc()
-    scored = ntile_by(metrics, [F.col("recency_days").desc_nulls_last(), k], tiles, "r_score")
-    scored = ntile_by(scored, [F.col("frequency").asc(), k], tiles, "f_score")
-    scored = ntile_by(scored, [F.col("monetary").asc(), k], tiles, "m_score")
-    return scored.withColumn(
+    """Add r_score, f_score, m_score (quintiles, ties broken by the key) and segment.
+
+    The three metrics of a customer are ranked as three entries of one order, so that one sort
+    gives all scores.
+    """
+    row = F.struct(*metrics.columns)
+    entries = metrics.select(key, F.posexplode(F.array(*[
+        F.struct(late.alias("late"), value.cast("decimal(38,2)").alias("value"), carried.alias("row"))
+        for late, value, carried in (
+            (F.col("recency_days").isNull(), -F.col("recency_days"), row),  # longest ago first, never last
+            (F.col("frequency").isNotNull(), F.col("frequency"), F.lit(None)),
+            (F.col("monetary").isNotNull(), F.col("monetary"), F.lit(None)),
+        )
+    ])).alias("metric", "entry"))
+    ranked = sequential_index(entries.select(key, "metric", "entry.*"), ["metric", "late", "value", key], "rank")
+    customers = ranked.where("metric = 0").agg(F.count("metric")).scalar()
+    tile = tile_of_rank(F.col("rank") - F.col("metric") * customers, customers, tiles)
+    scores = [F.max(F.when(F.col("metric") == i, tile)).alias(f"{name}_score") for i, name in enumerate("rfm")]
+    scored = ranked.groupBy(key).agg(F.any_value("row", True).alias("row"), *scores)
+    return scored.select("row.*", "r_score", "f_score", "m_score").withColumn(
         "segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score"))
     )
 

@@ -33,6 +33,14 @@ def _ratio(num: str, den: str, digits: int, factor: int) -> str:
     )
 
 
+# The warehouse's transaction types; the first condition that holds decides, else it is a SALE.
+TYPE_CONDITIONS = (
+    ("CANCELLATION", "Invoice ILIKE 'C%'"),
+    ("ADJUSTMENT", "Invoice ILIKE 'A%'"),
+    ("SHIPPING", f"StockCode IN ({', '.join(map(_quoted, SHIPPING_CODES))})"),
+    ("WRITE_OFF", "Quantity < 0"),
+)
+
 # Shared sub-queries that are not published queries themselves.
 HELPERS = ("etl_star", "dim_date_fixed", "etl_loaded_fact")
 
@@ -50,6 +58,7 @@ def render(name: str) -> str:
         "ws": _quoted(WHITESPACE_CHARS),
         "non_product_codes": ", ".join(map(_quoted, NON_PRODUCT_CODES)),
         "shipping_codes": ", ".join(map(_quoted, SHIPPING_CODES)),
+        "type_rule": " ".join(["CASE", *[f"WHEN {test} THEN '{name}'" for name, test in TYPE_CONDITIONS], "ELSE 'SALE' END"]),
         "growth": _ratio("revenue - prev", "prev", 2, 100),
         "return_rate": _ratio("cancelled_revenue", "sales_revenue", 1, 100),
         "kpi_return_rate": _ratio("-cancelled", "sales", 1, 100),

@@ -11,9 +11,5 @@ SELECT
     trim(Country, {ws}) AS country,
     source_sheet,
     CAST(round(CAST(Quantity AS DECIMAL(20, 0)) * CASE WHEN NOT isnan(Price) THEN CAST(Price AS DECIMAL(17, 9)) END, 2) AS DECIMAL(18, 2)) AS revenue,
-    coalesce(
-        map {{'C': 'CANCELLATION', 'A': 'ADJUSTMENT'}}[upper(left(Invoice, 1))],
-        if(StockCode IN ({shipping_codes}), 'SHIPPING', NULL),
-        if(Quantity < 0, 'WRITE_OFF', 'SALE')
-    ) AS transaction_type
+    {type_rule} AS transaction_type
 FROM retail_raw

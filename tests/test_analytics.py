@@ -2,6 +2,7 @@
 the tests)."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -97,3 +98,22 @@ def test_top_products_excludes_services_and_breaks_ties_by_code(spark):
     dim = W.dim_product_warehouse(W.stage_warehouse(raw_rows(spark, rows)))
     got = [r["stock_code"] for r in A.top_products(fact, dim, k=2).collect()]
     assert got == ["A1", "B2"]
+
+
+def test_rfm_scores_equal_tiles_of_sorted_lists(spark):
+    rng = random.Random(2)
+    rows = [(f"k{i:03}", rng.choice([None, 1, 2, 3, 50]), rng.randint(1, 3), rng.choice([None, Decimal("-1.50"), Decimal("2.00"), Decimal(rng.randint(0, 99))])) for i in range(83)]
+    metrics = spark.createDataFrame(rows, "customer_key string, recency_days int, frequency long, monetary decimal(28,2)")
+    got = {r.customer_key: (r.r_score, r.f_score, r.m_score) for r in A.score_rfm(metrics.repartition(3)).collect()}
+
+    def tiles(order):
+        ranked = sorted(rows, key=order)
+        size, more = divmod(len(rows), 5)
+        sizes = [size + (i < more) for i in range(5)]
+        scores = [i + 1 for i, n in enumerate(sizes) for _ in range(n)]
+        return {r[0]: t for r, t in zip(ranked, scores, strict=True)}
+
+    r = tiles(lambda x: (x[1] is None, -(x[1] or 0), x[0]))
+    f = tiles(lambda x: (x[2], x[0]))
+    m = tiles(lambda x: (x[3] is not None, x[3] or 0, x[0]))
+    assert got == {k: (r[k], f[k], m[k]) for k in r}

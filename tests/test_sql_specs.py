@@ -67,8 +67,9 @@ def test_results_do_not_depend_on_ansi_mode(spark, name):
     from conftest import data_root
 
     data_dir = os.path.join(data_root(), "odd")
-    expected = rows_of(duck(data_dir, sql_specs.render(name)))
+    expected = rows_of(getattr(jobs, name)(spark, data_dir).collect())
     before = spark.conf.get("spark.sql.ansi.enabled")
+    assert before == "true"
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
         actual = rows_of(getattr(jobs, name)(spark, data_dir).collect())
