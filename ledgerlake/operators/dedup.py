@@ -8,10 +8,11 @@ aggregation collapses copies inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import SOURCE_COLUMNS
+from ledgerlake.schemas import RAW_SCHEMA
 
 
 def distinct_lines(raw: DataFrame, position: str = "source_pos") -> DataFrame:
@@ -37,3 +38,24 @@ def duplicate_summary(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows_in"),
         F.count(F.lit(1)).alias("rows_out"),
     ).withColumn("dropped", F.col("rows_in") - F.col("rows_out"))
+
+
+def line_key() -> Column:
+    """A digest that two raw lines share exactly if all eight export columns are equal."""
+    values = []
+    for field in RAW_SCHEMA.fields:
+        if field.name in SOURCE_COLUMNS:
+            value = F.col(field.name)
+            text = (value + F.lit(0.0) if field.dataType.typeName() == "double" else value).cast("string")  # -0.0 equals 0.0
+            values.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.sha2(F.concat(*values), 256)
+
+
+def lines_not_in(lines: DataFrame, received: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``line`` key is not among those of ``received``.
+
+    The received lines are matched with the new ones, not the other way round, so that Spark can
+    send a small delivery to them instead of shuffling all that was ever received.
+    """
+    sent_again = received.select("line").join(lines.select("line"), "line", "left_semi")
+    return lines.join(sent_again, "line", "left_anti")

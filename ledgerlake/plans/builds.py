@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerlake.constants import CALENDAR_END, CALENDAR_START, SOURCE_COLUMNS
+from ledgerlake.constants import CALENDAR_END, CALENDAR_START
 from ledgerlake.operators.checks import require_rows
+from ledgerlake.operators.dedup import distinct_lines, line_key, lines_not_in
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import etl as E
 from ledgerlake.plans import quality as Q
@@ -295,10 +295,6 @@ def export_reports(spark: SparkSession, fact: DataFrame, dim_product: DataFrame,
 # ---------------------------------------------------------------- later deliveries
 
 
-def _line_key_match(left: DataFrame, right: DataFrame):
-    return [left[c].eqNullSafe(right[c]) for c in SOURCE_COLUMNS]
-
-
 def fold_delivery(
     spark: SparkSession,
     root: str,
@@ -316,16 +312,16 @@ def fold_delivery(
     """
     ledger_root = f"{root.rstrip('/')}/ledger"
     applied = applied_deliveries(spark, root)
-    incoming = lines.groupBy(*SOURCE_COLUMNS).agg(F.min("source_pos").alias("source_pos"))
+    incoming = distinct_lines(lines).withColumn("line", line_key())
     others = [d for d in applied if d["delivery_id"] != delivery_id]
     if others:
         previous = _read_ledger(spark, ledger_root, others)
-        fresh = incoming.join(previous, _line_key_match(incoming, previous), "left_anti")
+        fresh = lines_not_in(incoming, previous)
     else:
         fresh = incoming
     version = new_run_id()
     path = f"{ledger_root}/delivery={delivery_id}/version={version}"
-    fresh.select(*SOURCE_COLUMNS, "source_pos").write.mode("errorifexists").parquet(path)
+    fresh.write.mode("errorifexists").parquet(path)
     record = spark.createDataFrame([(delivery_id, version)], "delivery_id string, version string")
     record.coalesce(1).write.mode("errorifexists").parquet(
         f"{root.rstrip('/')}/deliveries/{version}-{delivery_id}"
@@ -344,14 +340,10 @@ def applied_deliveries(spark: SparkSession, root: str) -> list:
 
 def _read_ledger(spark: SparkSession, ledger_root: str, deliveries) -> DataFrame:
     paths = [f"{ledger_root}/delivery={d['delivery_id']}/version={d['version']}" for d in deliveries]
-    cols = [f for f in RAW_SCHEMA.fields if f.name in SOURCE_COLUMNS or f.name == "source_pos"]
-    return spark.read.schema(T.StructType(cols)).parquet(*paths)
+    return spark.read.parquet(*paths)
 
 
 def ledger_staged(spark: SparkSession, root: str) -> DataFrame:
-    """ETL staging over every applied delivery of the ledger."""
+    """ETL staging over every applied delivery of the ledger, whose lines are distinct."""
     ledger = _read_ledger(spark, f"{root.rstrip('/')}/ledger", applied_deliveries(spark, root))
-    as_raw = ledger.withColumn("source_sheet", F.lit(None).cast("string")).select(
-        *[f.name for f in RAW_SCHEMA.fields]
-    )
-    return E.stage_etl(as_raw)
+    return E.clean_lines(ledger).select(*E.STAGED_COLUMNS)

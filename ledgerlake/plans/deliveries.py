@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.constants import CALENDAR_END, CALENDAR_START, SOURCE_COLUMNS
+from ledgerlake.constants import CALENDAR_END, CALENDAR_START
 from ledgerlake.functions.dates import month_index
 from ledgerlake.functions.keys import md5_key
+from ledgerlake.operators.dedup import line_key, lines_not_in
 from ledgerlake.operators.modal import rank_values, value_counts
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import warehouse as W
@@ -33,17 +34,6 @@ SPECS = {
 }
 
 
-def line_key() -> Column:
-    """A digest that two raw lines share exactly if all eight export columns are equal."""
-    values = []
-    for field in RAW_SCHEMA.fields:
-        if field.name in SOURCE_COLUMNS:
-            value = F.col(field.name)
-            text = (value + F.lit(0.0) if field.dataType.typeName() == "double" else value).cast("string")  # -0.0 equals 0.0
-            values.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
-    return F.sha2(F.concat(*values), 256)
-
-
 def _month() -> Column:
     """Number of the line's month, by which facts and the wide mart are partitioned."""
     return month_index(F.col("invoice_date"))
@@ -106,10 +96,7 @@ def apply_delivery(
     if before:
         row = F.struct(*[f.name for f in RAW_SCHEMA.fields])
         lines = lines.groupBy("line").agg(F.min_by(row, "source_pos").alias("row")).select("row.*", "line")
-        # Received lines are matched with the delivery, not the other way round, so that Spark can
-        # send a small delivery to them instead of shuffling all that was ever received.
-        sent_again = stored.read("lines", before).join(lines.select("line"), "line", "left_semi").select("line")
-        lines = lines.join(sent_again, "line", "left_anti")
+        lines = lines_not_in(lines, stored.read("lines", before))
     staged = W.stage_warehouse(store.write(run, "lines", lines))
 
     dims = {"dim_date_fixed": store.write(run, "dim_date_fixed", W.dim_date_fixed(spark, *calendar))}

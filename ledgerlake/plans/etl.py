@@ -39,8 +39,12 @@ STAGED_COLUMNS = [f.name for f in ETL_STAGED_SCHEMA.fields]
 
 def stage_etl_with_position(raw: DataFrame) -> DataFrame:
     """ETL cleaning that also keeps ``first_pos``, the smallest raw position of the line."""
-    lines = distinct_lines(raw)
-    staged = lines.select(
+    return clean_lines(distinct_lines(raw))
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """ETL cleaning of lines that are distinct already, row by row."""
+    return lines.select(
         F.col("Invoice").alias("invoice_no"),
         F.col("StockCode").alias("stock_code"),
         clean_description(F.col("Description")).alias("description"),
@@ -53,7 +57,6 @@ def stage_etl_with_position(raw: DataFrame) -> DataFrame:
         float_line_revenue(F.col("Quantity"), F.col("Price")).alias("revenue"),
         F.col("first_pos"),
     )
-    return staged
 
 
 def stage_etl(raw: DataFrame) -> DataFrame:

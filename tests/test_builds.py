@@ -11,6 +11,7 @@ import pytest
 from helpers import raw_rows
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.dedup import line_key, lines_not_in
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import builds as B
 from ledgerlake.plans import etl as E
@@ -126,6 +127,16 @@ def test_folding_deliveries_is_idempotent(spark):
     assert len(B.applied_deliveries(spark, root)) == 2
 
 
+def test_new_lines_are_found_without_a_shuffle_of_the_ledger(spark):
+    lines = raw_rows(spark, [{"Invoice": str(i)} for i in range(50)]).withColumn("line", line_key())
+    folder = os.path.join(fresh_dir(), "ledger")
+    lines.write.parquet(folder)
+    fresh = lines_not_in(lines.where("Invoice < '3'"), spark.read.parquet(folder).where("Invoice > '1'"))
+    assert sorted(r.Invoice for r in fresh.collect()) == ["0", "1"]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan.split("Initial Plan")[0] and "BroadcastHashJoin" in plan
+
+
 def test_warehouse_build_rerun_reproduces_tables(spark, sf001):
     root = fresh_dir()
     B.land_raw_table(spark, table_path(sf001, "retail_raw"), root)
