@@ -18,7 +18,7 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 18, 0),
     ("hex", r"[0-9a-f]{16,}", 16, 0),
 )
-_CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+_CANDIDATE = r"[A-Za-z0-9+/_-]{20,}=*"  # equals signs only fill up the end of an encoded string
 # Alphabets by inferred encoding; the first that fits counts.
 _ENCODINGS = (
     (r"^[0-9a-f]+$", "0123456789abcdef"),
