@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.session import materialize
+from ledgerlake.session import discard, materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -15,6 +15,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     smallest one, then its smaller neighbours likewise. Every round is written to the shared
     folder, so a lost executor costs one round at most, and the number of rounds grows with
     the logarithm of the longest chain. Null ends and links of a node to itself are ignored.
+    The result is stored; ``discard`` deletes it.
     """
     edges = links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
     edges = materialize(edges.where("a > b").distinct(), "links")
@@ -27,9 +28,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         small = small.where("a > b").unionByName(lowest.select("a", F.col("m").alias("b"))).distinct()
-        edges = materialize(small, "links")
+        last, edges = edges, materialize(small, "links")
+        discard(last)
         now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:
             roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+            found = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+            found.stored_at = edges.stored_at
+            return found
         before = now

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.shingles import map_texts, mix, shingle_hashes, word_hashes
-from ledgerlake.session import materialize
+from ledgerlake.session import discard, materialize
 
 BANDS, ROWS = 48, 6  # a pair at similarity 0.8 is missed once in two million
 FEW = 48  # members of a bucket that are compared with each other
 _BLOCK = 1024
+_PART = 50_000  # shingles that are held as one array
 
 
 def signature_ranks(shingles: np.ndarray, length: int) -> np.ndarray:
@@ -97,7 +98,7 @@ def near_duplicates(
     )
     central = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
     waiting = buckets.join(central, "id").select("band", "id", "n", "weight", F.col("id").alias("g"))
-    links = documents.sparkSession.createDataFrame([], "first long, id long")
+    links = materialize(documents.sparkSession.createDataFrame([], "first long, id long"), "pairs")
     while not (waiting := materialize(waiting, "open-buckets")).isEmpty():
         hubs = waiting.groupBy("band").agg(F.max(F.struct("weight", "id", "n")).alias("hub"))
         members = waiting.join(hubs, "band").where("id != hub.id").withColumns(
@@ -105,18 +106,26 @@ def near_duplicates(
         )
         met = materialize(_overlaps(members.select("hub", "id", "n", "hub_n").distinct(), sets), "overlaps")
         close = met.where(_similar("n", "hub_n", "common", percent)).select(F.col("hub").alias("first"), "id")
-        links = materialize(links.unionByName(close), "pairs")
-        groups = connected_components(links, "first", "id").withColumnRenamed("node", "id")
-        members = members.join(groups, "id", "left").withColumn("g", F.coalesce("component", "id"))
-        members = materialize(_with_several_groups(members.drop("component")), "members")
+        links = _added(links, close)
+        groups = connected_components(links, "first", "id")
+        members = materialize(_with_several_groups(_grouped(members, groups)), "members")
+        discard(waiting, groups)
 
         crowd = members.where(F.col("members") > few).select("hub", "id", "weight", "g").distinct()
         crowd = materialize(crowd.join(met, ["hub", "id"]), "crowd")
         pairs = _open_pairs(members.where(F.col("members") <= few), percent)
         pairs = pairs.unionByName(_pairs_within_hub(crowd, percent)).distinct()
-        links = materialize(links.unionByName(_verified(pairs, sets, percent)), "pairs")
-        waiting = _with_several_groups(_deal_by_difference(crowd, sets, percent)).drop("members")
+        links = _added(links, _verified(pairs, sets, percent))
+        # Most of a crowd is in one group by now; where all of it is, nothing is left to find.
+        groups = connected_components(links, "first", "id")
+        hub_groups = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_g"))
+        open_crowd = _with_several_groups(_grouped(crowd, groups), "hub").join(hub_groups, "hub", "left")
+        differences = materialize(_differences(open_crowd, sets, percent), "differences")
+        dealt = materialize(_deal_by_difference(differences), "dealt")
+        waiting = materialize(_with_several_groups(dealt).drop("members"), "still-open-buckets")
+        discard(met, members, crowd, groups, differences, dealt)
     groups = connected_components(links, "first", "id").select(F.col("node").alias("id"), "component")
+    discard(links, buckets, sets, waiting)
 
     members = sketches.join(classes, same, "left").join(groups, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
@@ -130,10 +139,23 @@ def _similar(n: str, m: str, common: str, percent: int) -> Column:
     return F.col(common) * 100 >= (F.col(n) + F.col(m) - F.col(common)) * percent
 
 
-def _with_several_groups(entries: DataFrame) -> DataFrame:
+def _added(links: DataFrame, more: DataFrame) -> DataFrame:
+    """Stored links with more of them, stored again."""
+    both = materialize(links.unionByName(more), "pairs")
+    discard(links)
+    return both
+
+
+def _grouped(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries with ``g``, the group that their documents are in so far."""
+    found = entries.drop("g").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    return found.withColumn("g", F.coalesce("component", "id")).drop("component")
+
+
+def _with_several_groups(entries: DataFrame, bucket: str = "band") -> DataFrame:
     """The entries of buckets whose members are in different groups, with the number of members."""
-    sizes = entries.groupBy("band").agg(F.min("g").alias("low"), F.max("g").alias("high"), F.count("id").alias("members"))
-    return entries.join(sizes.where("low < high").select("band", "members"), "band")
+    sizes = entries.groupBy(bucket).agg(F.min("g").alias("low"), F.max("g").alias("high"), F.count("id").alias("members"))
+    return entries.join(sizes.where("low < high").select(bucket, "members"), bucket)
 
 
 def _open_pairs(waiting: DataFrame, percent: int) -> DataFrame:
@@ -144,17 +166,36 @@ def _open_pairs(waiting: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("id").alias("first"), F.col("id2").alias("id"))
 
 
-def _deal_by_difference(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Buckets of members that share a shingle which their hub lacks.
+def _differences(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each member of a crowd, shingles that its hub lacks and one of which it must share with
+    every similar member, unless all they share is in the hub.
 
     A similar set holds ``percent`` of a member's shingles. Those that the hub can't account for
-    are among the others, so the first few of these, in one order for all, must meet.
+    are among the others, so the first few of these, in one order for all, must meet. ``own``
+    marks the members of the hub's own group.
     """
     own = sets.select(F.col("doc_id").alias("id"), "shingles")
     hub = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("h"))
     needed = F.greatest(F.lit(1), F.ceil(F.col("n") * percent / 100) - F.col("common"))
     first = F.slice(F.array_except("shingles", "h"), F.lit(1), (F.col("n") - F.col("common") - needed + 1).cast("int"))
-    dealt = crowd.join(own, "id").join(hub, "hub").select("hub", "id", "n", "weight", "g", F.explode(first).alias("shingle"))
+    same = F.coalesce(F.col("g") == F.col("hub_g"), F.lit(False))
+    return crowd.join(own, "id").join(hub, "hub").select("hub", "id", "n", "weight", "g", same.alias("own"), first.alias("first"))
+
+
+def _deal_by_difference(differences: DataFrame) -> DataFrame:
+    """Buckets of members that share a shingle which their hub lacks.
+
+    The members of the hub's own group are linked already, so they only bring shingles that a
+    member of another group has brought.
+    """
+    kept = ["hub", "id", "n", "weight", "g"]
+    others = differences.where("not own").select(*kept, F.explode("first").alias("shingle"))
+    brought = others.select("hub", "shingle").distinct()
+    parts = brought.groupBy("hub").agg((F.floor(F.count("shingle") / _PART) + 1).alias("parts"))
+    brought = brought.join(parts, "hub").groupBy("hub", F.pmod("shingle", "parts")).agg(F.collect_list("shingle").alias("brought"))
+    own = differences.where("own").join(brought.select("hub", "brought"), "hub")
+    own = own.select(*kept, F.explode(F.array_intersect("first", "brought")).alias("shingle"))
+    dealt = others.unionByName(own)
     return dealt.select(F.xxhash64("hub", "shingle").alias("band"), "id", "n", "weight", "g")
 
 
