@@ -17,6 +17,7 @@ from ledgerlake.plans import analytics as A
 from ledgerlake.plans import builds as B
 from ledgerlake.plans import deliveries as DL
 from ledgerlake.plans import etl as E
+from ledgerlake.plans import periods as PE
 from ledgerlake.plans import purchases as P
 from ledgerlake.plans import quality as Q
 from ledgerlake.plans import reports as R
@@ -24,6 +25,7 @@ from ledgerlake.plans import warehouse as W
 from ledgerlake.session import materialize, new_run_dir, table_dir
 from ledgerlake.sources import workbook as WB
 from ledgerlake.sources.raw import raw_lines, read_workbook_cells, read_workbook_uploads, table_path
+from ledgerlake.sources.tables import TableStore
 from ledgerlake.streaming import lines as S
 
 
@@ -454,6 +456,14 @@ def apply_delivery_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame
     return DL.apply_delivery(spark, root, "retail_new_lines", raw_lines(spark, data_dir, "retail_new_lines"))["mart_sales_wide"]
 
 
+def approx_customers_in_both_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each day's customers and estimate from it how many bought in both of
+    any two calendar months."""
+    store = TableStore(spark, table_dir(spark, "approx_customers_in_both_periods"))
+    _, stored = store.publish({"daily_customers": PE.daily_customers(warehouse_fact(spark, data_dir))})
+    return PE.customers_in_both(stored["daily_customers"], PE.month_pairs(stored["daily_customers"]))
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -545,6 +555,7 @@ PUBLISHED = (
     "description_variants",
     "customer_country_conflicts",
     "approx_customers_by_month",
+    "approx_customers_in_both_periods",
     "approx_invoice_value_quantiles",
     "late_arrival_report",
     "profile_table",
