@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, pruned by segment statistics from coarse to fine.
 
 With means m and deviations s of the two vectors' segments of length L, their distance is at
-least the root of the sum of L * ((m1 - m2)^2 + (s1 - s2)^2) over segments. More segments give
-a tighter bound. Together with the norms it bounds the inner product from above.
+least the root of the sum of L * ((m1 - m2)^2 + (s1 - s2)^2) over segments. Together with the
+norms this bounds the inner product from above by the sum of L * (m1 * m2 + s1 * s2). More
+segments give a tighter bound.
 """
 
 from __future__ import annotations
@@ -15,48 +16,72 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALE = 64
-_LEVELS = (1, 4, 16)
+_SHORTEST = 2  # components in a segment of the finest level
 _EXACT = 2.0**53
 
 
-def _statistics(x: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    parts = np.array_split(x, segments, axis=1)
-    lengths = np.sqrt([p.shape[1] for p in parts])
-    return np.stack([p.mean(1) for p in parts], 1) * lengths, np.stack([p.std(1) for p in parts], 1) * lengths
-
-
-def _block_top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int):
-    """The k best rows of this block for each query, ties to smaller ids; other rows are never
-    scored once a bound shows that k rows beat them."""
-    q, x = queries.astype(float), rows.astype(float)
-    if q.shape[1] and np.abs(q).max(initial=0) * np.abs(x).max(initial=0) * q.shape[1] < _EXACT:
-        exact_q, exact_x = q, x
-    else:
-        exact_q, exact_x = queries.astype(object), rows.astype(object)
-    levels = [n for n in _LEVELS if n <= q.shape[1]]
-    stats = [(_statistics(q, n), _statistics(x, n)) for n in levels]
-    norms = (q**2).sum(1)[:, None] + (x**2).sum(1)
-    bounds = [
-        (norms - ((qm**2).sum(1)[:, None] + (xm**2).sum(1) - 2 * qm @ xm.T)
-         - ((qs**2).sum(1)[:, None] + (xs**2).sum(1) - 2 * qs @ xs.T)) / 2 + 1e-6 * (1 + norms)
-        for (qm, qs), (xm, xs) in stats[:1]
-    ]
-    for i, query_id in enumerate(query_ids):
-        alive = np.flatnonzero(ids != query_id)
-        if levels and len(alive) > 4 * k:
-            first = alive[np.argpartition(-bounds[0][i, alive], 4 * k - 1)[: 4 * k]]
-            least = np.partition(exact_x[first] @ exact_q[i], -k)[-k]
-            alive = alive[bounds[0][i, alive] >= least]
-            for (qm, qs), (xm, xs) in stats[1:]:
-                gap = ((xm[alive] - qm[i]) ** 2).sum(1) + ((xs[alive] - qs[i]) ** 2).sum(1)
-                alive = alive[(norms[i, alive] - gap) / 2 + 1e-6 * (1 + norms[i, alive]) >= least]
-        scores = exact_x[alive] @ exact_q[i]
-        best = np.lexsort((ids[alive], -scores))[:k]
-        yield query_id, ids[alive[best]], scores[best]
+def _levels(size: int) -> list[int]:
+    """Numbers of segments, from one to pairs of components."""
+    finest = max(size // _SHORTEST, 1)
+    return sorted({1, max(finest // 4, 1), finest}) if size else []
+
+
+def _statistics(x: np.ndarray, segments: int) -> np.ndarray:
+    """Means and deviations of each row's segments, weighted by the root of their length."""
+    starts = np.linspace(0, x.shape[1], segments + 1).astype(int)
+    lengths = np.diff(starts)
+    means = np.add.reduceat(x, starts[:-1], axis=1) / lengths
+    squares = np.add.reduceat((x - np.repeat(means, lengths, axis=1)) ** 2, starts[:-1], axis=1)
+    return np.hstack([means * np.sqrt(lengths), np.sqrt(squares)])
+
+
+class _Best:
+    """The k best rows so far for each query of a block, ties to smaller ids."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.ids, self.queries, self.k = query_ids, queries, k
+        self.floats = queries.astype(float)
+        self.levels = [(n, _statistics(self.floats, n)) for n in _levels(queries.shape[1])]
+        self.least = np.full(len(query_ids), -np.inf)  # what a row must reach to be among the k best
+        self.found = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(query_ids)
+
+    def _open(self, x: np.ndarray) -> np.ndarray:
+        """Which rows each query must still score, by bounds from coarse to fine. A finer bound is
+        only taken for queries and rows that the coarser ones leave open."""
+        is_open = np.ones((len(self.ids), len(x)), bool)
+        rounding = 1e-6 * (1 + np.linalg.norm(self.floats, axis=1) * np.linalg.norm(x, axis=1).max(initial=0))
+        for segments, asked in self.levels:
+            i, j = np.flatnonzero(is_open.any(1)), np.flatnonzero(is_open.any(0))
+            bound = asked[i] @ _statistics(x[j], segments).T
+            is_open[np.ix_(i, j)] &= bound >= (self.least - rounding)[i, None]
+        return is_open
+
+    def add(self, ids: np.ndarray, rows: np.ndarray) -> None:
+        x = rows.astype(float)
+        fits = np.abs(self.floats).max(initial=0) * np.abs(x).max(initial=0) * x.shape[1] < _EXACT
+        exact_q, exact_x = (self.floats, x) if fits else (self.queries.astype(object), rows.astype(object))
+        for i, is_open in enumerate(self._open(x)):
+            rest = np.flatnonzero(is_open & (ids != self.ids[i]))
+            if not len(rest):
+                continue
+            scores = exact_x[rest] @ exact_q[i]
+            near = scores >= self.least[i]
+            known_ids, known = self.found[i]
+            all_ids = np.concatenate([known_ids, ids[rest[near]]])
+            scores = np.concatenate([known, scores[near].astype(np.int64)])
+            best = np.lexsort((all_ids, -scores))[: self.k]
+            self.found[i] = all_ids[best], scores[best]
+            if len(best) == self.k:
+                self.least[i] = scores[best[-1]]
+
+    def batch(self) -> pa.RecordBatch:
+        ids, scores = (np.concatenate([f[n] for f in self.found]) for n in (0, 1))
+        asked = np.repeat(self.ids, [len(f[0]) for f in self.found])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (asked, ids, scores)], ["query_id", "vec_id", "score"])
 
 
 def exact_top_k(
-    vectors: DataFrame, queries: DataFrame, *, k: int = 20, block: int = 4096, query_block: int = 512
+    vectors: DataFrame, queries: DataFrame, *, k: int = 20, block: int = 4096, query_block: int = 512, run: int = 8
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` (vec_id, embedding) with the highest integer inner product
     for each row of ``queries``, but for the row of the same id: query_id, rank, vec_id, score.
@@ -64,26 +89,32 @@ def exact_top_k(
     Components count as floor(64 * x). Ties go to the smaller vec_id. Vectors that are null or
     hold a null or non-finite component take no part; vectors are compared with those of their
     own length. Scores must fit into 64 bits. Both sides are packed into blocks, and every
-    block of queries meets every block of rows once.
+    block of queries meets every block of rows once. It meets ``run`` blocks in the same task,
+    where the scores found so far decide which rows of the next block are worth scoring.
     """
     rows, row_blocks = _packed(vectors, block)
     asked, _ = _packed(queries, query_block)
-    asked = asked.select("size", F.col("ids").alias("query_ids"), F.col("data").alias("query_data"),
+    asked = asked.select("size", F.col("b").alias("q"), F.col("ids").alias("query_ids"), F.col("data").alias("query_data"),
                          F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))).alias("b"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, best = None, None
         for batch in batches:
-            for r in batch.to_pylist():
-                query_ids, ids = (np.array(r[n], np.int64) for n in ("query_ids", "ids"))
-                q, x = (np.array(r[n], np.int64).reshape(len(i), r["size"]) for n, i in (("query_data", query_ids), ("data", ids)))
-                for query_id, best, scores in _block_top(query_ids, q, ids, x, k):
-                    yield pa.RecordBatch.from_pydict({
-                        "query_id": pa.array([int(query_id)] * len(best), pa.int64()),
-                        "vec_id": pa.array(best, pa.int64()),
-                        "score": pa.array([int(s) for s in scores], pa.int64()),
-                    })
-
-    pairs = asked.join(rows, ["size", "b"]).repartition("b", F.xxhash64("query_ids"))
+            for i in range(batch.num_rows):
+                task = tuple(batch.column(n)[i].as_py() for n in ("size", "q", "run"))
+                query_ids, q, ids, x = (
+                    batch.column(n)[i].values.to_numpy(zero_copy_only=False) for n in ("query_ids", "query_data", "ids", "data")
+                )
+                if task != current:
+                    if best:
+                        yield best.batch()
+                    current, best = task, _Best(query_ids.copy(), q.reshape(len(query_ids), task[0]).copy(), k)
+                best.add(ids, x.reshape(len(ids), task[0]))
+        if best:
+            yield best.batch()
+
+    pairs = asked.join(rows, ["size", "b"]).withColumn("run", F.floor(F.col("b") / run))
+    pairs = pairs.repartition("size", "q", "run").sortWithinPartitions("size", "q", "run")
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
