@@ -19,8 +19,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     edges = links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
     edges = materialize(edges.where("a > b").distinct(), "links")
-    before = None
-    while True:
+    before, now = None, _digest(edges)
+    while now[0] and now != before:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -30,10 +30,13 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         small = small.where("a > b").unionByName(lowest.select("a", F.col("m").alias("b"))).distinct()
         last, edges = edges, materialize(small, "links")
         discard(last)
-        now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == before:
-            roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            found = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
-            found.stored_at = edges.stored_at
-            return found
-        before = now
+        before, now = now, _digest(edges)
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    found = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+    found.stored_at = edges.stored_at
+    return found
+
+
+def _digest(edges: DataFrame) -> tuple:
+    """Number of links and a sum over them that changes when any of them does."""
+    return tuple(edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())

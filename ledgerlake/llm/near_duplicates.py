@@ -97,35 +97,33 @@ def near_duplicates(
         "shingle-sets",
     )
     central = buckets.groupBy("id").agg(F.sum("members").alias("weight"))
-    waiting = buckets.join(central, "id").select("band", "id", "n", "weight", F.col("id").alias("g"))
-    links = materialize(documents.sparkSession.createDataFrame([], "first long, id long"), "pairs")
-    while not (waiting := materialize(waiting, "open-buckets")).isEmpty():
+    waiting = materialize(buckets.join(central, "id").select("band", "id", "n", "weight", F.col("id").alias("g")), "open-buckets")
+    groups = materialize(central.select(F.col("id").alias("node"), F.col("id").alias("component")), "groups")
+    while not waiting.isEmpty():
         hubs = waiting.groupBy("band").agg(F.max(F.struct("weight", "id", "n")).alias("hub"))
         members = waiting.join(hubs, "band").where("id != hub.id").withColumns(
             {"hub_n": F.col("hub.n"), "hub": F.col("hub.id")}
         )
         met = materialize(_overlaps(members.select("hub", "id", "n", "hub_n").distinct(), sets), "overlaps")
         close = met.where(_similar("n", "hub_n", "common", percent)).select(F.col("hub").alias("first"), "id")
-        links = _added(links, close)
-        groups = connected_components(links, "first", "id")
+        groups = _joined_groups(groups, close)
         members = materialize(_with_several_groups(_grouped(members, groups)), "members")
-        discard(waiting, groups)
+        discard(waiting)
 
         crowd = members.where(F.col("members") > few).select("hub", "id", "weight", "g").distinct()
         crowd = materialize(crowd.join(met, ["hub", "id"]), "crowd")
         pairs = _open_pairs(members.where(F.col("members") <= few), percent)
         pairs = pairs.unionByName(_pairs_within_hub(crowd, percent)).distinct()
-        links = _added(links, _verified(pairs, sets, percent))
+        groups = _joined_groups(groups, _verified(pairs, sets, percent))
         # Most of a crowd is in one group by now; where all of it is, nothing is left to find.
-        groups = connected_components(links, "first", "id")
         hub_groups = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_g"))
-        open_crowd = _with_several_groups(_grouped(crowd, groups), "hub").join(hub_groups, "hub", "left")
+        open_crowd = _with_several_groups(_grouped(crowd, groups), "hub").join(hub_groups, "hub")
         differences = materialize(_differences(open_crowd, sets, percent), "differences")
         dealt = materialize(_deal_by_difference(differences), "dealt")
-        waiting = materialize(_with_several_groups(dealt).drop("members"), "still-open-buckets")
-        discard(met, members, crowd, groups, differences, dealt)
-    groups = connected_components(links, "first", "id").select(F.col("node").alias("id"), "component")
-    discard(links, buckets, sets, waiting)
+        waiting = materialize(_with_several_groups(dealt).drop("members"), "open-buckets")
+        discard(met, members, crowd, differences, dealt)
+    discard(buckets, sets, waiting)
+    groups = groups.withColumnRenamed("node", "id")
 
     members = sketches.join(classes, same, "left").join(groups, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
@@ -139,17 +137,23 @@ def _similar(n: str, m: str, common: str, percent: int) -> Column:
     return F.col(common) * 100 >= (F.col(n) + F.col(m) - F.col(common)) * percent
 
 
-def _added(links: DataFrame, more: DataFrame) -> DataFrame:
-    """Stored links with more of them, stored again."""
-    both = materialize(links.unionByName(more), "pairs")
-    discard(links)
-    return both
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored groups after joining those that the links connect, stored again.
+
+    Only groups that are still apart take part in the search for components, so its work
+    shrinks from step to step.
+    """
+    ends = links.join(groups.toDF("first", "a"), "first").join(groups.toDF("id", "b"), "id").where("a != b")
+    merged = connected_components(ends, "a", "b")
+    found = groups.join(merged.toDF("component", "whole"), "component", "left")
+    joined = materialize(found.select("node", F.coalesce("whole", "component").alias("component")), "groups")
+    discard(groups, merged)
+    return joined
 
 
 def _grouped(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """The entries with ``g``, the group that their documents are in so far."""
-    found = entries.drop("g").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    return found.withColumn("g", F.coalesce("component", "id")).drop("component")
+    return entries.drop("g").join(groups.toDF("id", "g"), "id")
 
 
 def _with_several_groups(entries: DataFrame, bucket: str = "band") -> DataFrame:
@@ -178,7 +182,7 @@ def _differences(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     hub = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("h"))
     needed = F.greatest(F.lit(1), F.ceil(F.col("n") * percent / 100) - F.col("common"))
     first = F.slice(F.array_except("shingles", "h"), F.lit(1), (F.col("n") - F.col("common") - needed + 1).cast("int"))
-    same = F.coalesce(F.col("g") == F.col("hub_g"), F.lit(False))
+    same = F.col("g") == F.col("hub_g")
     return crowd.join(own, "id").join(hub, "hub").select("hub", "id", "n", "weight", "g", same.alias("own"), first.alias("first"))
 
 
@@ -186,7 +190,8 @@ def _deal_by_difference(differences: DataFrame) -> DataFrame:
     """Buckets of members that share a shingle which their hub lacks.
 
     The members of the hub's own group are linked already, so they only bring shingles that a
-    member of another group has brought.
+    member of another group has brought. Spark hashes the second array of an intersection, so
+    that is the member's own short one.
     """
     kept = ["hub", "id", "n", "weight", "g"]
     others = differences.where("not own").select(*kept, F.explode("first").alias("shingle"))
@@ -194,7 +199,7 @@ def _deal_by_difference(differences: DataFrame) -> DataFrame:
     parts = brought.groupBy("hub").agg((F.floor(F.count("shingle") / _PART) + 1).alias("parts"))
     brought = brought.join(parts, "hub").groupBy("hub", F.pmod("shingle", "parts")).agg(F.collect_list("shingle").alias("brought"))
     own = differences.where("own").join(brought.select("hub", "brought"), "hub")
-    own = own.select(*kept, F.explode(F.array_intersect("first", "brought")).alias("shingle"))
+    own = own.select(*kept, F.explode(F.array_intersect("brought", "first")).alias("shingle"))
     dealt = others.unionByName(own)
     return dealt.select(F.xxhash64("hub", "shingle").alias("band"), "id", "n", "weight", "g")
 
