@@ -128,8 +128,14 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net revenue and lines per customer country of the wide mart."""
-    return A.revenue_by_country(mart_sales_wide(spark, data_dir))
+    """Net revenue and lines per customer country, over the lines of the wide mart."""
+    staged = warehouse_staged(spark, data_dir)
+    return A.revenue_by_country_of_fact(
+        W.fact_sales_warehouse(staged),
+        W.dim_date_fixed(spark),
+        W.dim_product_warehouse(staged),
+        W.dim_customer_warehouse(staged),
+    )
 
 
 # ---------------------------------------------------------------- ETL profile

@@ -320,5 +320,21 @@ def revenue_by_country(mart: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_country_of_fact(
+    fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
+) -> DataFrame:
+    """The same report as ``revenue_by_country``, without building the wide mart.
+
+    Lines are summed per customer first, so that guests, who share one key, reach the customer
+    join as a single row. As in the mart, lines without a calendar day or product don't count.
+    """
+    lines = fact.join(F.broadcast(dim_date.select("date_key")), "date_key", "left_semi")
+    lines = lines.join(dim_product.select("product_key"), "product_key", "left_semi")
+    customers = lines.groupBy("customer_key").agg(F.sum(_net()).alias("net"), F.count(F.lit(1)).alias("n"))
+    return customers.join(dim_customer.select("customer_key", "country"), "customer_key").groupBy("country").agg(
+        F.coalesce(F.sum("net"), F.lit(0)).cast(SUM_MONEY).alias("net_revenue"), F.sum("n").alias("lines")
+    )
+
+
 def year_month_of(col: str) -> Column:
     return year_month(F.col(col))

@@ -7,6 +7,7 @@ import pytest
 from helpers import raw_rows
 from pyspark.sql import types as T
 
+from ledgerlake import jobs
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import etl as E
 from ledgerlake.plans import purchases as P
@@ -36,6 +37,14 @@ def test_wide_mart_and_country_revenue(spark):
     assert by_country["France"]["net_revenue"] == Decimal("5.00") and len(by_country) == 2  # guests are one customer
 
 
+def test_country_revenue_of_the_fact_equals_that_of_the_wide_mart(spark, odd):
+    mart = jobs.mart_sales_wide(spark, odd)
+    direct = jobs.revenue_by_country(spark, odd)
+    assert direct.dtypes == A.revenue_by_country(mart).dtypes
+    assert sorted(direct.collect(), key=str) == sorted(A.revenue_by_country(mart).collect(), key=str)
+    assert direct.count() > 1
+
+
 def test_headline_figures(spark):
     fact = W.fact_sales_warehouse(W.stage_warehouse(raw_rows(spark, [
         {"Invoice": "1", "Price": 10.0, "Customer_ID": 7.0}, {"Invoice": "1", "Price": 30.0, "Customer_ID": 7.0},
