@@ -5,8 +5,10 @@ import io
 import re
 
 import pytest
+from helpers import raw_rows
 
 from ledgerlake import jobs
+from ledgerlake.operators.dedup import repeated_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -47,3 +49,9 @@ def test_product_dimension_pushes_the_code_filter(spark, sf001):
     text = plan_text(jobs.dim_product_warehouse(spark, sf001))
     assert read_schemas(text) == ["StockCode:string,Description:string"]
     assert "IsNotNull(StockCode)" in text
+
+
+def test_repeated_lines_are_shuffled_once(spark):
+    found = repeated_lines(raw_rows(spark, [{"source_sheet": s} for s in ("A", "B", "B", "C", None)]))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_text(found), re.M)) == 1
+    assert [(r.copies, r.sheets) for r in found.collect()] == [(5, 3)]
