@@ -6,6 +6,7 @@ import re
 
 import pytest
 from helpers import raw_rows
+from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.operators.dedup import repeated_lines
@@ -51,6 +52,21 @@ def test_product_dimension_pushes_the_code_filter(spark, sf001):
     assert "IsNotNull(StockCode)" in text
 
 
+def test_small_dimensions_are_joined_without_a_shuffle_of_the_fact(spark, tmp_path):
+    line = raw_rows(spark, [{"Customer_ID": 12345.0}])
+    lines = line.drop("Invoice", "source_pos").crossJoin(
+        spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("Invoice"), F.col("id").alias("source_pos")))
+    lines.select(line.columns).write.parquet(f"{tmp_path}/retail_raw.parquet")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100k")
+    try:
+        text = plan_text(jobs.mart_sales_wide(spark, str(tmp_path)))
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_repeated_lines_are_shuffled_once(spark):
     found = repeated_lines(raw_rows(spark, [{"source_sheet": s} for s in ("A", "B", "B", "C", None)]))
     assert len(re.findall(r"^\(\d+\) Exchange", plan_text(found), re.M)) == 1
