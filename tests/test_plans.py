@@ -71,3 +71,15 @@ def test_repeated_lines_are_shuffled_once(spark):
     found = repeated_lines(raw_rows(spark, [{"source_sheet": s} for s in ("A", "B", "B", "C", None)]))
     assert len(re.findall(r"^\(\d+\) Exchange", plan_text(found), re.M)) == 1
     assert [(r.copies, r.sheets) for r in found.collect()] == [(5, 3)]
+
+
+def test_lines_are_shuffled_once_before_they_are_grouped(spark):
+    from ledgerlake.operators.dedup import distinct_lines, duplicate_summary
+    from ledgerlake.schemas import RAW_SCHEMA
+
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    for frame, shuffles in ((distinct_lines(raw), 1), (duplicate_summary(raw), 2)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == shuffles
+        lowest = plan[plan.rindex("Exchange") :]
+        assert "Aggregate" not in lowest
