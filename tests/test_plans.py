@@ -9,7 +9,8 @@ from helpers import raw_rows
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
-from ledgerlake.operators.dedup import repeated_lines
+from ledgerlake.operators.dedup import distinct_lines, duplicate_summary, repeated_lines
+from ledgerlake.schemas import RAW_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -74,9 +75,6 @@ def test_repeated_lines_are_shuffled_once(spark):
 
 
 def test_lines_are_shuffled_once_before_they_are_grouped(spark):
-    from ledgerlake.operators.dedup import distinct_lines, duplicate_summary
-    from ledgerlake.schemas import RAW_SCHEMA
-
     raw = spark.createDataFrame([], RAW_SCHEMA)
     for frame, shuffles in ((distinct_lines(raw), 1), (duplicate_summary(raw), 2)):
         plan = frame._jdf.queryExecution().executedPlan().toString()
