@@ -109,9 +109,9 @@ def _test_rows(df: DataFrame, model: str, tests: list[tuple[str, str, Column]])
 def quality_report(t: WarehouseTables) -> DataFrame:
     """(test, model, column_name, failures, status) for each of the 24 declared tests.
 
-    Row-level tests share one scan per table; the three relationship tests share one
-    aggregation of the fact to its distinct key triples; the row-count test reuses the
-    row counts of the staging and fact scans.
+    Row-level tests share one scan per table; each relationship test counts the fact's
+    rows by that one key, so that tasks exchange keys and not lines; the row-count test
+    reuses the row counts of the staging and fact scans.
     """
     frames: list[DataFrame] = []
     row_counts: dict[str, DataFrame] = {}
@@ -132,13 +132,10 @@ def quality_report(t: WarehouseTables) -> DataFrame:
                 F.lit("unique").alias("test"), F.lit(model).alias("model"), F.lit(col).alias("column_name"), "failures"
             )
         )
-    triples = t.fact.groupBy("date_key", "product_key", "customer_key").agg(F.count(F.lit(1)).alias("n"))
     for col, parent, field in _relationship_specs(t):
-        per_key = triples.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_key")).agg(F.sum("n").alias("n"))
-        parents = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("_key")).distinct()
-        orphans = per_key.join(parents, "_key", "left_anti")
+        orphans = C.orphan_keys(t.fact, col, parent, field)
         frames.append(
-            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures")).select(
+            orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failures")).select(
                 F.lit("relationships").alias("test"),
                 F.lit("fact_sales_warehouse").alias("model"),
                 F.lit(col).alias("column_name"),

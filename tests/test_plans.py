@@ -81,3 +81,8 @@ def test_lines_are_shuffled_once_before_they_are_grouped(spark):
         assert plan.count("Exchange") == shuffles
         lowest = plan[plan.rindex("Exchange") :]
         assert "Aggregate" not in lowest
+
+
+def test_relationship_tests_exchange_one_key_at_a_time(spark, sf001):
+    dealt = re.findall(r"hashpartitioning\((.*)", plan_text(jobs.quality_report(spark, sf001)))
+    assert dealt and not [d for d in dealt if "date_key" in d and "product_key" in d]
