@@ -315,13 +315,13 @@ def fold_delivery(
     incoming = distinct_lines(lines).withColumn("line", line_key())
     others = [d for d in applied if d["delivery_id"] != delivery_id]
     if others:
-        previous = _read_ledger(spark, ledger_root, others)
+        previous = _read_ledger(spark, ledger_root, others).withColumn("line", line_key())
         fresh = lines_not_in(incoming, previous)
     else:
         fresh = incoming
     version = new_run_id()
     path = f"{ledger_root}/delivery={delivery_id}/version={version}"
-    fresh.write.mode("errorifexists").parquet(path)
+    fresh.drop("line").write.mode("errorifexists").parquet(path)
     record = spark.createDataFrame([(delivery_id, version)], "delivery_id string, version string")
     record.coalesce(1).write.mode("errorifexists").parquet(
         f"{root.rstrip('/')}/deliveries/{version}-{delivery_id}"

@@ -127,6 +127,12 @@ def test_folding_deliveries_is_idempotent(spark):
     assert len(B.applied_deliveries(spark, root)) == 2
 
 
+def test_ledger_stores_no_digests(spark):
+    root = fresh_dir()
+    B.fold_delivery(spark, root, "base", raw_rows(spark, [{}]))
+    assert "line" not in spark.read.parquet(f"{root}/ledger").columns
+
+
 def test_new_lines_are_found_without_a_shuffle_of_the_ledger(spark):
     lines = raw_rows(spark, [{"Invoice": str(i)} for i in range(50)]).withColumn("line", line_key())
     folder = os.path.join(fresh_dir(), "ledger")

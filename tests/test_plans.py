@@ -86,3 +86,15 @@ def test_lines_are_shuffled_once_before_they_are_grouped(spark):
 def test_relationship_tests_exchange_one_key_at_a_time(spark, sf001):
     dealt = re.findall(r"hashpartitioning\((.*)", plan_text(jobs.quality_report(spark, sf001)))
     assert dealt and not [d for d in dealt if "date_key" in d and "product_key" in d]
+
+
+def test_lines_of_an_invoice_stay_together(spark):
+    raw = raw_rows(spark, [{"Invoice": str(i % 5), "StockCode": str(i)} for i in range(100)])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        places = distinct_lines(raw).select("Invoice", F.spark_partition_id().alias("part")).distinct().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(places) == 5
