@@ -96,8 +96,8 @@ def apply_delivery(
     if before:
         row = F.struct(*[f.name for f in RAW_SCHEMA.fields])
         lines = lines.groupBy("line").agg(F.min_by(row, "source_pos").alias("row")).select("row.*", "line")
-        lines = lines_not_in(lines, stored.read("lines", before))
-    staged = W.stage_warehouse(store.write(run, "lines", lines))
+        lines = lines_not_in(lines, stored.read("lines", before).withColumn("line", line_key()))
+    staged = W.stage_warehouse(store.write(run, "lines", lines.drop("line")))
 
     dims = {"dim_date_fixed": store.write(run, "dim_date_fixed", W.dim_date_fixed(spark, *calendar))}
     changed = []

@@ -12,6 +12,7 @@ from helpers import raw_rows
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import warehouse as W
 from ledgerlake.plans.deliveries import apply_delivery
+from ledgerlake.schemas import RAW_SCHEMA
 from ledgerlake.sources.raw import raw_lines
 from ledgerlake.sources.tables import TableStore
 from ledgerlake.streaming.lines import first_copies
@@ -84,6 +85,12 @@ def test_only_touched_months_are_written_again(spark):
     assert store.read("mart_sales_wide").select("month").distinct().collect() == [(2,)]
 
 
+def test_stored_lines_hold_no_digests(spark):
+    root = tempfile.mkdtemp(prefix="ledgerlake-test-")
+    apply_delivery(spark, root, "first", raw_rows(spark, [{}]))
+    assert TableStore(spark, root).read("lines").columns == RAW_SCHEMA.fieldNames()
+
+
 def test_given_delivery_equals_a_build_at_once(spark, odd):
     raw, delivered = raw_lines(spark, odd), raw_lines(spark, odd, "retail_new_lines")
     new = first_copies(delivered.join(raw, [delivered[c].eqNullSafe(raw[c]) for c in raw.columns[:8]], "left_anti"))
