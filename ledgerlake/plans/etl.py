@@ -131,28 +131,28 @@ def _lookup_keys(staged: DataFrame, dim_product: DataFrame, dim_customer: DataFr
 
     Guest lines (NULL id, the largest customer group) look up a sentinel key that
     matches nothing and is spread over many values, so they pass through the outer
-    join without piling into one task.
+    join without piling into one task. Customers come first: that keeps the lines of an
+    invoice side by side, which compress well, and the products' join then ships fewer columns.
     """
-    products = dim_product.select("stock_code", F.col("product_key"))
-    with_product = staged.join(products, "stock_code", "left")
     customers = dim_customer.where(F.col("customer_key") != ETL_UNKNOWN_KEY).select(
         F.col("customer_id").alias("_cid"), F.col("country").alias("_country"), "customer_key"
     )
-    keyed = with_product.withColumn(
-        "_lookup",
-        spread_null_key(F.col("customer_id"), 32, F.col("invoice_no"), F.col("stock_code"), F.col("quantity")),
+    keyed = staged.withColumn(
+        "_lookup", spread_null_key(F.col("customer_id"), 32, F.col("invoice_no"), F.col("invoice_date"))
     )
-    matched = keyed.join(
+    with_customer = keyed.join(
         customers,
         (keyed["_lookup"] == customers["_cid"]) & keyed["country"].eqNullSafe(customers["_country"]),
         "left",
-    )
-    return matched.drop("_cid", "_country", "_lookup")
+    ).drop("_cid", "_country", "_lookup")
+    return with_customer.join(dim_product.select("stock_code", "product_key"), "stock_code", "left")
 
 
 def fact_sales_etl(staged: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Cleaned lines with surrogate keys: a NULL code gives a NULL product key; a
-    guest or a pair not found gives customer key -1. Row count equals staging's."""
+    guest or a pair not found gives customer key -1. Row count equals staging's.
+
+    Type and revenue follow from other columns, so the joins don't ship them."""
     looked_up = _lookup_keys(staged, dim_product, dim_customer)
     return looked_up.select(
         date_key(F.to_date("invoice_date")).alias("date_key"),
@@ -161,8 +161,8 @@ def fact_sales_etl(staged: DataFrame, dim_product: DataFrame, dim_customer: Data
         "invoice_no",
         "quantity",
         "unit_price",
-        "revenue",
-        "transaction_type",
+        float_line_revenue(F.col("quantity"), F.col("unit_price")).alias("revenue"),
+        classify_etl(F.col("invoice_no"), F.col("stock_code"), F.col("quantity")).alias("transaction_type"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.operators.dedup import distinct_lines, duplicate_summary, repeated_lines
+from ledgerlake.plans import etl as E
 from ledgerlake.schemas import RAW_SCHEMA
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -98,3 +99,16 @@ def test_lines_of_an_invoice_stay_together(spark):
     finally:
         spark.conf.set(setting, before)
     assert len(places) == 5
+
+
+def test_lookups_ship_no_columns_that_follow_from_others(spark):
+    lines = E.stage_etl_with_position(raw_rows(spark, [{"Customer_ID": 12345.0}]))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        text = plan_text(E.fact_sales_etl(lines, E.dim_product_etl(lines), E.dim_customer_etl(lines)))
+    finally:
+        spark.conf.set(setting, before)
+    shipped = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", text)
+    assert len(shipped) > 3 and not [s for s in shipped if "revenue#" in s or "transaction_type#" in s]
